@@ -70,3 +70,23 @@ def read_text(path: str) -> str | None:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def glob_files(pattern: str) -> list[tuple[str, int, int]]:
+    """(path, length, modification time in ms) of regular files matching a glob pattern."""
+    p, fs, _ = _jvm_fs(pattern)
+    statuses = fs.globStatus(p)
+    if statuses is None:
+        return []
+    return [(s.getPath().toString(), int(s.getLen()), int(s.getModificationTime())) for s in statuses if s.isFile()]
+
+
+def rename(src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst`` within one file system."""
+    p, fs, jvm = _jvm_fs(src)
+    return bool(fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst)))
+
+
+def mkdirs(path: str) -> None:
+    p, fs, _ = _jvm_fs(path)
+    fs.mkdirs(p)

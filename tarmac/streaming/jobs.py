@@ -181,3 +181,20 @@ def fact_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
            .join(loc, fact["pickup_city_id"] == loc["_c"], "left"))
     return out.select(*G.FACT_KEYS, "booking_timestamp", "passenger_name", "driver_name", "vehicle_make",
                       "payment_method", "pickup_city", "region", "total_fare")
+
+
+# Topic the rides are published to.
+RIDE_TOPIC = "ride-booking-events"
+
+
+def publish_ride_events(spark: SparkSession, data_dir: str, topic: str = RIDE_TOPIC) -> DataFrame:
+    """Publish every bulk ride as a message; offline the topic is a folder in the session's workspace.
+
+    Returns the messages as the topic holds them.
+    """
+    from tarmac.sinks.topic import TopicSink, publish
+    from tarmac.sources.tables import read_table
+    pin_utc(spark)
+    path = f"{new_workspace(spark, 'topic')}/{topic}"
+    publish(read_table(spark, data_dir, "backfill_rides"), TopicSink(topic=topic, format="parquet", path=path))
+    return spark.read.parquet(path).select("key", "value", "topic")
