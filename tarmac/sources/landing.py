@@ -45,6 +45,15 @@ def infer_schema(spark: SparkSession, paths: list[str]) -> T.StructType:
     return spark.read.option("multiLine", True).json(paths).schema
 
 
+def _readable_as(landed: T.DataType, stored: T.DataType) -> bool:
+    """Whether values inferred as ``landed`` read losslessly into a ``stored`` column."""
+    if landed == stored or isinstance(landed, T.NullType):
+        return True
+    if isinstance(stored, T.DoubleType) and isinstance(landed, T.LongType):
+        return True
+    return isinstance(stored, T.StringType) and not isinstance(landed, (T.StructType, T.ArrayType))
+
+
 def merge_schemas(stored: T.StructType, inferred: T.StructType) -> T.StructType:
     """Stored fields, then new ones as nullable columns; a changed type raises."""
     out = list(stored.fields)
@@ -53,7 +62,7 @@ def merge_schemas(stored: T.StructType, inferred: T.StructType) -> T.StructType:
         if f.name == "_corrupt_record":
             continue
         if f.name in known:
-            if known[f.name].dataType != f.dataType and not isinstance(f.dataType, T.NullType):
+            if not _readable_as(f.dataType, known[f.name].dataType):
                 raise SchemaConflictError(
                     f"field {f.name!r}: stored {known[f.name].dataType.simpleString()}, "
                     f"landed {f.dataType.simpleString()}")
@@ -64,16 +73,26 @@ def merge_schemas(stored: T.StructType, inferred: T.StructType) -> T.StructType:
 
 @dataclass(frozen=True)
 class StoredSchema:
+    """A dataset's schema and how far inference has gone: the newest file time seen and the
+    files stamped with exactly that time (so a file landing in the same millisecond is not missed)."""
+
     schema: T.StructType
     inferred_through_ms: int
+    files_at_boundary: tuple[str, ...] = ()
 
     def to_json(self) -> str:
-        return json.dumps({"schema": json.loads(self.schema.json()), "inferred_through_ms": self.inferred_through_ms})
+        return json.dumps({"schema": json.loads(self.schema.json()), "inferred_through_ms": self.inferred_through_ms,
+                           "files_at_boundary": list(self.files_at_boundary)})
 
     @staticmethod
     def from_json(text: str) -> "StoredSchema":
         d = json.loads(text)
-        return StoredSchema(T.StructType.fromJson(d["schema"]), int(d["inferred_through_ms"]))
+        return StoredSchema(T.StructType.fromJson(d["schema"]), int(d["inferred_through_ms"]),
+                            tuple(d.get("files_at_boundary", [])))
+
+    def is_new(self, path: str, mtime_ms: int) -> bool:
+        return mtime_ms > self.inferred_through_ms or (
+            mtime_ms == self.inferred_through_ms and path not in self.files_at_boundary)
 
 
 def resolve_schema(spark: SparkSession, landing_dir: str, dataset: str, schema_path: str) -> T.StructType | None:
@@ -81,17 +100,14 @@ def resolve_schema(spark: SparkSession, landing_dir: str, dataset: str, schema_p
     text = fs.read_text(schema_path)
     stored = StoredSchema.from_json(text) if text else None
     files = landed_files(landing_dir, dataset)
-    since = stored.inferred_through_ms if stored else -1
-    # files stamped in the same millisecond as the stored schema are inferred again (harmless)
-    new = [f for f in files if f[2] >= since]
+    new = [f for f in files if stored is None or stored.is_new(f[0], f[2])]
     if not new:
         return stored.schema if stored else None
-    if stored and all(m == since for _, _, m in new) and len(new) == len(files):
-        return stored.schema
     inferred = infer_schema(spark, [p for p, _, _ in new])
     schema = merge_schemas(stored.schema, inferred) if stored else T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in inferred.fields if f.name != "_corrupt_record"])
-    fs.write_text(schema_path, StoredSchema(schema, max(m for _, _, m in new)).to_json())
+    through = max(m for _, _, m in files)
+    fs.write_text(schema_path, StoredSchema(schema, through, tuple(p for p, _, m in files if m == through)).to_json())
     return schema
 
 
