@@ -1,4 +1,4 @@
-"""Reports over rides: one staged row per ride_id, the first seen (see ``inputs.rides``).
+"""Reports over rides: one staged row per ride_id, the first seen (see ``inputs.rides_table``).
 
 Every report is a grouped aggregate with map-side partial aggregation, so a
 hot city, passenger or driver is reduced on each map task before the shuffle.
@@ -24,7 +24,7 @@ def _completed() -> F.Column:
 
 
 def city_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = inputs.rides(spark, data_dir)
+    r = inputs.rides_table(spark, data_dir)
     return (r.groupBy("pickup_city_id", F.to_date("booking_timestamp").alias("booking_date"))
             .agg(F.count(F.lit(1)).alias("rides"),
                  F.count_if(_completed()).alias("completed"),
@@ -35,7 +35,7 @@ def city_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_leaderboard_top10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    r = inputs.rides(spark, data_dir)
+    r = inputs.rides_table(spark, data_dir)
     per_driver = (r.where(_completed() & F.col("pickup_city_id").isNotNull() & F.col("driver_id").isNotNull())
                   .groupBy("pickup_city_id", "driver_id")
                   .agg(F.count(F.lit(1)).alias("completed_rides"), F.sum("total_fare").alias("fare_total")))
@@ -45,7 +45,7 @@ def driver_leaderboard_top10(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 
 def passenger_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = inputs.rides(spark, data_dir).where(F.col("passenger_id").isNotNull())
+    r = inputs.rides_table(spark, data_dir).where(F.col("passenger_id").isNotNull())
     return (r.groupBy("passenger_id")
             .agg(F.count(F.lit(1)).alias("rides"),
                  F.count_if(_completed()).alias("completed"),
@@ -56,7 +56,7 @@ def passenger_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = inputs.rides(spark, data_dir)
+    r = inputs.rides_table(spark, data_dir)
     per = r.groupBy("payment_method_id").agg(F.count(F.lit(1)).alias("rides"),
                                              F.sum("total_fare").alias("fare_total"))
     # the aggregate has one row per payment method: the share's total is taken over those rows
@@ -68,7 +68,7 @@ def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cancellation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = inputs.rides(spark, data_dir)
+    r = inputs.rides_table(spark, data_dir)
     per = (r.groupBy("pickup_city_id", "cancellation_reason_id")
            .agg(F.count_if(F.col("ride_status_id") == CANCELLED).alias("cancelled"),
                 F.count(F.lit(1)).alias("_all")))
@@ -79,7 +79,7 @@ def cancellation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surge_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = inputs.rides(spark, data_dir)
+    r = inputs.rides_table(spark, data_dir)
     hour = F.hour(local_text_to_instant(F.col("pickup_timestamp")))
     r = r.withColumn("hour_of_day", hour).where(F.col("hour_of_day").isNotNull())
     surged = F.count_if(F.col("surge_multiplier") > 1.0)
@@ -90,7 +90,7 @@ def surge_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tip_rate_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = inputs.rides(spark, data_dir).where(_completed())
+    r = inputs.rides_table(spark, data_dir).where(_completed())
     both = F.col("tip_amount").isNotNull() & F.col("subtotal").isNotNull()
     tips = F.sum(F.when(both, F.col("tip_amount")))
     base = F.sum(F.when(both, F.col("subtotal")))
@@ -102,7 +102,7 @@ def tip_rate_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = inputs.rides(spark, data_dir).where(F.col("driver_id").isNotNull())
+    r = inputs.rides_table(spark, data_dir).where(F.col("driver_id").isNotNull())
     return (r.groupBy("driver_id")
             .agg(F.count(F.lit(1)).alias("rides"),
                  F.count("rating").alias("rated_rides"),
@@ -112,7 +112,7 @@ def driver_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_type_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = inputs.rides(spark, data_dir)
+    r = inputs.rides_table(spark, data_dir)
     return (r.groupBy("vehicle_type_id", F.to_date("booking_timestamp").alias("booking_date"))
             .agg(F.count(F.lit(1)).alias("rides"),
                  F.count_distinct("vehicle_id").alias("vehicles"),
@@ -121,7 +121,7 @@ def vehicle_type_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = inputs.rides(spark, data_dir)
+    r = inputs.rides_table(spark, data_dir)
     return (r.groupBy("pickup_city_id", "dropoff_city_id")
             .agg(F.count(F.lit(1)).alias("rides"),
                  F.avg("distance_miles").alias("avg_distance"),
@@ -130,7 +130,7 @@ def city_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_passengers_city_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate; relative standard error ``rsd`` keeps groups well within 5%."""
-    r = inputs.rides(spark, data_dir)
+    r = inputs.rides_table(spark, data_dir)
     return (r.groupBy("pickup_city_id", F.to_date("booking_timestamp").alias("booking_date"))
             .agg(F.count(F.lit(1)).alias("rides"),
                  F.approx_count_distinct("passenger_id", rsd).cast("double").alias("passengers_estimate")))
@@ -138,7 +138,7 @@ def approx_distinct_passengers_city_day(spark: SparkSession, data_dir: str, rsd:
 
 def approx_fare_quantiles_city(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Greenwald-Khanna style sketch: rank error at most n / ``accuracy``."""
-    r = (inputs.rides(spark, data_dir)
+    r = (inputs.rides_table(spark, data_dir)
          .where(_completed() & F.col("pickup_city_id").isNotNull() & F.col("total_fare").isNotNull()))
     q = F.percentile_approx("total_fare", [0.5, 0.9, 0.99], accuracy)
     per = r.groupBy("pickup_city_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
@@ -148,7 +148,7 @@ def approx_fare_quantiles_city(spark: SparkSession, data_dir: str, accuracy: int
 
 def driver_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days are first reduced to distinct (driver, day) pairs, so windows see one row per day."""
-    r = (inputs.rides(spark, data_dir)
+    r = (inputs.rides_table(spark, data_dir)
          .where(F.col("driver_id").isNotNull() & F.col("booking_timestamp").isNotNull()))
     days = r.select("driver_id", F.to_date("booking_timestamp").alias("day")).distinct()
     w = Window.partitionBy("driver_id").orderBy("day")
@@ -161,14 +161,14 @@ def driver_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_vehicle_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = inputs.rides(spark, data_dir).where(F.col("driver_id").isNotNull() & F.col("vehicle_id").isNotNull())
+    r = inputs.rides_table(spark, data_dir).where(F.col("driver_id").isNotNull() & F.col("vehicle_id").isNotNull())
     return (r.groupBy("driver_id", "vehicle_id")
             .agg(F.count(F.lit(1)).alias("rides"), F.min("booking_timestamp").alias("first_booking"),
                  F.max("booking_timestamp").alias("last_booking")))
 
 
 def passenger_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = (inputs.rides(spark, data_dir)
+    r = (inputs.rides_table(spark, data_dir)
          .where(F.col("passenger_id").isNotNull() & F.col("booking_timestamp").isNotNull()))
     weeks = (r.select("passenger_id", F.to_date(F.date_trunc("week", "booking_timestamp")).alias("week"))
              .distinct())

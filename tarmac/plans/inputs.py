@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.dedup import first_per_key
 from tarmac.plans.staging import staged_rides
 from tarmac.schema import LOOKUP_TABLES, RIDE_COLUMNS
-from tarmac.session import pin_utc
+from tarmac.session import new_workspace, pin_utc
 from tarmac.sources.tables import read_table
 
 MESSAGES = "ride_messages"
@@ -43,3 +46,42 @@ def rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """One staged row per non-NULL ride_id, the first as ``first_seen`` defines it."""
     s = staged(spark, data_dir).where(F.col("ride_id").isNotNull())
     return first_seen(s).select(*RIDE_COLUMNS)
+
+
+# --- silver tables written once per application and data folder ------------------
+
+_SILVER: dict[tuple[str, str], str] = {}
+_LOCK = threading.Lock()
+
+
+def silver_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder holding ``stg_rides`` and ``first_seen_rides`` for ``data_dir``, written on first use.
+
+    Reports read these stored tables instead of parsing the topic and
+    deduplicating again: the JSON is parsed once, the dedup shuffle runs once,
+    and each report reads only its columns from Parquet. The folder lies in
+    the session's shared checkpoint folder, so the tables survive lost
+    executors and cut the lineage of every report.
+    """
+    pin_utc(spark)
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    with _LOCK:
+        if key not in _SILVER:
+            root = new_workspace(spark, "silver")
+            staged(spark, data_dir, with_flow=True).write.parquet(f"{root}/stg_rides")
+            stored = spark.read.parquet(f"{root}/stg_rides").select(*RIDE_COLUMNS)
+            first_seen(stored).write.parquet(f"{root}/first_seen_rides")
+            _SILVER[key] = root
+        return _SILVER[key]
+
+
+def staged_table(spark: SparkSession, data_dir: str, with_flow: bool = False) -> DataFrame:
+    """Stored staged rides of both flows, every row (``flow`` tells which, when asked)."""
+    df = spark.read.parquet(f"{silver_root(spark, data_dir)}/stg_rides")
+    return df if with_flow else df.select(*RIDE_COLUMNS)
+
+
+def rides_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored first-seen rides, one per non-NULL ride_id."""
+    df = spark.read.parquet(f"{silver_root(spark, data_dir)}/first_seen_rides")
+    return df.where(F.col("ride_id").isNotNull()).select(*RIDE_COLUMNS)

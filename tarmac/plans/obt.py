@@ -57,7 +57,7 @@ def build_obt(rides: DataFrame, tables: dict[str, DataFrame], config: list[dict]
 
 def silver_obt_from_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """The OBT in batch from the shipped configuration."""
-    return build_obt(inputs.staged(spark, data_dir), inputs.lookups(spark, data_dir)).select(*OBT_COLUMNS)
+    return build_obt(inputs.staged_table(spark, data_dir), inputs.lookups(spark, data_dir)).select(*OBT_COLUMNS)
 
 
 def current_cities(cities: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def silver_obt_latest_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The OBT with each ride joined to its pickup city's latest version only."""
     tables = inputs.lookups(spark, data_dir)
     tables["map_cities"] = current_cities(tables["map_cities"])
-    return build_obt(inputs.staged(spark, data_dir), tables).select(*OBT_COLUMNS)
+    return build_obt(inputs.staged_table(spark, data_dir), tables).select(*OBT_COLUMNS)
 
 
 def city_versions(cities: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def city_versions(cities: DataFrame) -> DataFrame:
 
 def ride_city_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged ride (non-NULL ride_id) with the pickup-city version valid at its booking."""
-    rides = (inputs.staged(spark, data_dir).where(F.col("ride_id").isNotNull())
+    rides = (inputs.staged_table(spark, data_dir).where(F.col("ride_id").isNotNull())
              .select("ride_id", "booking_timestamp", "pickup_city_id"))
     versions = city_versions(inputs.lookups(spark, data_dir)["map_cities"])
     out = asof_join(rides, versions, "pickup_city_id", "city_id", "booking_timestamp", "valid_from",
@@ -106,7 +106,7 @@ def ride_city_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup labels on OBT rows mapped back to their ids (smallest id per label)."""
     tables = inputs.lookups(spark, data_dir)
-    obt = build_obt(inputs.staged(spark, data_dir), tables).select(
+    obt = build_obt(inputs.staged_table(spark, data_dir), tables).select(
         "ride_id", "vehicle_make", "vehicle_type", "payment_method", "ride_status", "pickup_city",
         "cancellation_reason")
     pairs = [

@@ -27,7 +27,7 @@ def _stack(pairs: list[tuple[str, list[Column]]], names: list[str]) -> Column:
 
 def cross_flow_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides delivered by both flows; identical when some pair agrees in all 43 columns."""
-    s = inputs.staged(spark, data_dir, with_flow=True).where(F.col("ride_id").isNotNull())
+    s = inputs.staged_table(spark, data_dir, with_flow=True).where(F.col("ride_id").isNotNull())
     per_version = s.groupBy(*RIDE_COLUMNS).agg(
         F.count_if(F.col("flow") == MESSAGE_FLOW).alias("_m"), F.count_if(F.col("flow") == BULK_FLOW).alias("_b"))
     per_ride = per_version.groupBy("ride_id").agg(
@@ -37,7 +37,7 @@ def cross_flow_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = inputs.staged(spark, data_dir).where(F.col("ride_id").isNotNull())
+    s = inputs.staged_table(spark, data_dir).where(F.col("ride_id").isNotNull())
     per = s.groupBy("ride_id").agg(F.count_distinct("driver_id").alias("drivers"),
                                    F.array_sort(F.collect_set("driver_id")).alias("driver_ids"),
                                    F.count_distinct("vehicle_id").alias("vehicles"))
@@ -57,7 +57,7 @@ LOOKUP_KEYS: list[tuple[str, str, str]] = [
 
 def orphan_lookup_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride ids (NULL included) that no lookup row matches, with their staged row counts."""
-    s = inputs.staged(spark, data_dir).select(*[c for c, _, _ in LOOKUP_KEYS])
+    s = inputs.staged_table(spark, data_dir).select(*[c for c, _, _ in LOOKUP_KEYS])
     tables = inputs.lookups(spark, data_dir)
     for i, (col, table, key) in enumerate(LOOKUP_KEYS):
         keys = bounded_broadcast(tables[table].select(F.col(key).alias(f"_k{i}")).distinct())
@@ -72,7 +72,7 @@ FARE_FIELDS = ["distance_fare", "time_fare", "subtotal", "total_fare"]
 
 
 def fare_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = inputs.staged(spark, data_dir)
+    s = inputs.staged_table(spark, data_dir)
     f = with_fares(s, F.col("distance_miles"), F.col("duration_minutes"), F.col("surge_multiplier"),
                    F.col("tip_amount"), prefix="x_")
     pairs = [(name, [F.col(name), F.col(f"x_{name}")]) for name in FARE_FIELDS]
@@ -93,7 +93,7 @@ def message_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_profile_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = inputs.staged(spark, data_dir)
+    s = inputs.staged_table(spark, data_dir)
     counts = s.agg(F.count(F.lit(1)).alias("_rows"),
                    *[F.count_if(F.col(c).isNull()).alias(c) for c in RIDE_COLUMNS])
     pairs = [(c, [F.col(c), F.col("_rows")]) for c in RIDE_COLUMNS]
@@ -101,7 +101,7 @@ def null_profile_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passenger_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = inputs.staged(spark, data_dir).where(F.col("passenger_id").isNotNull())
+    s = inputs.staged_table(spark, data_dir).where(F.col("passenger_id").isNotNull())
     per = s.groupBy("passenger_id").agg(F.count_distinct("passenger_name").alias("names"),
                                         F.count_distinct("passenger_email").alias("emails"),
                                         F.count_distinct("passenger_phone").alias("phones"),

@@ -18,7 +18,7 @@ from tarmac.schema import RIDE_COLUMNS
 def fare_breakdown(spark: SparkSession, data_dir: str, base: float = DEFAULT_BASE,
                    per_mile: float = DEFAULT_PER_MILE, per_minute: float = DEFAULT_PER_MINUTE) -> DataFrame:
     """Fares recomputed from distance, duration, surge and tip; delivered fares are ignored."""
-    s = inputs.staged(spark, data_dir)
+    s = inputs.staged_table(spark, data_dir)
     f = with_fares(s, F.col("distance_miles"), F.col("duration_minutes"), F.col("surge_multiplier"),
                    F.col("tip_amount"), base, per_mile, per_minute, prefix="x_")
     return f.select("ride_id", *[F.col(f"x_{c}").alias(c) for c in ("distance_fare", "time_fare", "subtotal",
@@ -27,7 +27,7 @@ def fare_breakdown(spark: SparkSession, data_dir: str, base: float = DEFAULT_BAS
 
 def vehicle_type_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride priced with its own vehicle type's rates, against the fare delivered."""
-    s = inputs.staged(spark, data_dir)
+    s = inputs.staged_table(spark, data_dir)
     rates = bounded_broadcast(inputs.lookups(spark, data_dir)["map_vehicle_types"]
                               .select(F.col("vehicle_type_id").alias("_vt"), "base_rate", "per_mile", "per_minute"))
     j = s.join(rates, s["vehicle_type_id"] == rates["_vt"], "left")
@@ -40,7 +40,7 @@ def vehicle_type_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = inputs.staged(spark, data_dir)
+    s = inputs.staged_table(spark, data_dir)
     pickup_at = local_text_to_instant(F.col("pickup_timestamp"))
     t = s.select("ride_id", "booking_timestamp", "duration_minutes", "dropoff_timestamp", pickup_at.alias("pickup_at"))
     dropoff_at = add_minutes(F.col("pickup_at"), F.col("duration_minutes"))
@@ -50,12 +50,12 @@ def trip_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iso_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = inputs.staged(spark, data_dir)
+    s = inputs.staged_table(spark, data_dir)
     return s.select("ride_id", "booking_timestamp", iso_text(F.col("booking_timestamp")).alias("booking_iso"))
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = inputs.staged(spark, data_dir)
+    s = inputs.staged_table(spark, data_dir)
     return s.select("ride_id", one_line(F.col("pickup_address")).alias("pickup_address"),
                     one_line(F.col("dropoff_address")).alias("dropoff_address"),
                     capitalize(F.col("vehicle_model")).alias("vehicle_model"))
@@ -63,7 +63,7 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellation_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled means the status matches a lookup row that is not completed."""
-    s = inputs.staged(spark, data_dir)
+    s = inputs.staged_table(spark, data_dir)
     statuses = (inputs.lookups(spark, data_dir)["map_ride_statuses"]
                 .groupBy(F.col("ride_status_id").alias("_st"))
                 .agg(F.bool_or(F.col("is_completed") == F.lit(False)).alias("_cancelled")))
@@ -87,7 +87,7 @@ def bulk_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processing_time_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged ride with the clock of the query processing it (one value per batch)."""
-    return inputs.staged(spark, data_dir).select("ride_id", processing_time().alias("processed_at"))
+    return inputs.staged_table(spark, data_dir).select("ride_id", processing_time().alias("processed_at"))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -97,4 +97,4 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def union_ride_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed streamed rides and cast bulk rides in one batch, duplicates kept."""
-    return inputs.staged(spark, data_dir).select(*RIDE_COLUMNS)
+    return inputs.staged_table(spark, data_dir).select(*RIDE_COLUMNS)

@@ -33,6 +33,9 @@ def test_scan_reads_only_needed_columns(spark):
 
 
 def test_filters_reach_the_scan(spark):
+    # deriving rides from the raw tables: the ride_id filter goes below the dedup into the bulk scan,
+    # filters on the picked columns stay above it
+    assert "PushedFilters: [IsNotNull(ride_id)]" in plan(inputs.rides(spark, data_dir("sf0.01")))
+    # reports read the stored first-seen rides, with their own filters pushed into the scan
     p = plan(analytics.passenger_spend(spark, data_dir("sf0.01")))
-    # the ride_id filter goes below the dedup into the bulk scan; filters on picked columns stay above it
-    assert "PushedFilters: [IsNotNull(ride_id)]" in p
+    assert "IsNotNull(passenger_id)" in p.split("PushedFilters: ", 1)[1].split("]", 1)[0]
