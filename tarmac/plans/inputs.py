@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.dedup import first_per_key
+from tarmac.operators.spread import spread
 from tarmac.plans.staging import staged_rides
 from tarmac.schema import LOOKUP_TABLES, RIDE_COLUMNS
 from tarmac.session import new_workspace, pin_utc
@@ -34,7 +35,7 @@ def lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def staged(spark: SparkSession, data_dir: str, with_flow: bool = False) -> DataFrame:
     """Staged rides of both flows, every row (see ``tarmac.plans.staging``)."""
-    return staged_rides(messages(spark, data_dir), backfill(spark, data_dir), with_flow=with_flow)
+    return staged_rides(spread(messages(spark, data_dir)), backfill(spark, data_dir), with_flow=with_flow)
 
 
 def first_seen(staged_df: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.functions.fares import with_fares
-from tarmac.functions.payload import decode_payload, object_keys, parse_json_object, raw_fields
+from tarmac.functions.payload import decode_payload, object_keys, parse_json_object
 from tarmac.functions.time import to_event_time
 from tarmac.operators.broadcast import bounded_broadcast
 from tarmac.plans import inputs
@@ -165,23 +166,32 @@ QUARANTINE_REASONS = ["null_value", "not_json", "no_ride_id", "bad_field", "miss
 def quarantine_reason(rides_raw: DataFrame) -> DataFrame:
     """Each message of ``rides_raw`` (envelope plus ``rides`` text) with its first failed check, or NULL.
 
-    Works on a batch or a stream: it is a projection.
+    Works on a batch or a stream: it is a projection. The checks compare key
+    lists instead of testing 43 fields one by one: the fields holding a
+    non-null raw value, the fields whose typed value survived (``to_json``
+    leaves NULLs out) and the fields present at all.
     """
     text = F.col("rides")
-    valid_utf8 = F.is_valid_utf8(F.col("value").cast("string"))
-    keys = object_keys(text)
-    typed = parse_json_object(text, DELIVERED_SCHEMA)
-    raw = raw_fields(text, RIDE_COLUMNS)
-    ride_id = typed["ride_id"]
-    bad = [raw[n].isNotNull() & (to_event_time(typed[n]) if n == "booking_timestamp" else typed[n]).isNull()
-           for n, _ in RIDE_FIELDS]
-    missing = [~F.array_contains(keys, n) for n in RIDE_COLUMNS]
-    reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
-              .when(~valid_utf8 | keys.isNull(), F.lit("not_json"))
-              .when(ride_id.isNull() | (F.trim(ride_id) == ""), F.lit("no_ride_id"))
-              .when(reduce(lambda a, b: a | b, bad), F.lit("bad_field"))
-              .when(reduce(lambda a, b: a | b, missing), F.lit("missing_field")))
-    return rides_raw.select("partition", "offset", reason.alias("reason"), "rides")
+    names = F.array(*[F.lit(n) for n in RIDE_COLUMNS])
+    parsed = rides_raw.select(
+        "partition", "offset", "rides", F.col("value").isNull().alias("_no_value"),
+        F.is_valid_utf8(F.col("value").cast("string")).alias("_utf8"),
+        object_keys(text).alias("_keys"),
+        parse_json_object(text, DELIVERED_SCHEMA).alias("_typed"),
+        F.from_json(text, T.MapType(T.StringType(), T.StringType())).alias("_raw"))
+    typed = F.col("_typed").withField("booking_timestamp", to_event_time(F.col("_typed.booking_timestamp")))
+    with_keys = parsed.select(
+        "partition", "offset", "rides", "_no_value", "_utf8", "_keys", F.col("_typed.ride_id").alias("_ride_id"),
+        F.json_object_keys(F.to_json(typed)).alias("_converted"),
+        F.map_keys(F.map_filter(F.col("_raw"), lambda k, v: v.isNotNull())).alias("_filled"))
+    filled = F.array_intersect(F.col("_filled"), names)
+    keys = F.col("_keys")
+    reason = (F.when(F.col("_no_value"), F.lit("null_value"))
+              .when(~F.col("_utf8") | keys.isNull(), F.lit("not_json"))
+              .when(F.col("_ride_id").isNull() | (F.trim(F.col("_ride_id")) == ""), F.lit("no_ride_id"))
+              .when(F.size(F.array_except(filled, F.coalesce(F.col("_converted"), F.array()))) > 0, F.lit("bad_field"))
+              .when(F.size(F.array_except(names, keys)) > 0, F.lit("missing_field")))
+    return with_keys.select("partition", "offset", reason.alias("reason"), "rides")
 
 
 def quarantine_bad_messages_batch(spark: SparkSession, data_dir: str) -> DataFrame:

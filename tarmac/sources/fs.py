@@ -6,9 +6,8 @@ from pyspark.sql import SparkSession
 
 
 def _jvm_fs(path: str):
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        raise RuntimeError("no active Spark session")
+    # the active session is per thread; worker threads of a micro-batch get the running default one
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm

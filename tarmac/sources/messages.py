@@ -5,7 +5,8 @@ start, failure on lost offsets and at most ``max_per_batch`` messages per
 micro-batch. Offline, the topic is a folder of envelope files with the
 connector's columns, read in file order; a micro-batch then takes
 ``files_per_batch`` files, which the export writes to hold at most
-``max_per_batch`` messages each.
+``max_per_batch`` messages each. ``min_partitions`` spreads each micro-batch
+over that many tasks (the connector's ``minPartitions`` for a broker).
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ class MessageSource:
     glob: str | None = None
     max_per_batch: int = MAX_MESSAGES_PER_BATCH
     files_per_batch: int = 1
+    min_partitions: int | None = None
 
 
 def read_messages(spark: SparkSession, source: MessageSource) -> DataFrame:
@@ -37,9 +39,13 @@ def read_messages(spark: SparkSession, source: MessageSource) -> DataFrame:
                   .option("startingOffsets", "earliest")
                   .option("failOnDataLoss", "true")
                   .option("maxOffsetsPerTrigger", source.max_per_batch))
+        if source.min_partitions:
+            reader = reader.option("minPartitions", source.min_partitions)
         return reader.options(**source.options).load()
     reader = (spark.readStream.schema(ENVELOPE_SCHEMA).format(source.format)
               .option("maxFilesPerTrigger", source.files_per_batch).options(**source.options))
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
-    return reader.load(source.path)
+    stream = reader.load(source.path)
+    # an export file is read by one task; deal its rows out so parsing runs in parallel
+    return stream.repartition(source.min_partitions) if source.min_partitions else stream

@@ -9,6 +9,7 @@ arrived since the last one and stops.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,14 +125,21 @@ def obt_stream(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def foreach_batch_flow(df: DataFrame, steps: list[Callable[[DataFrame, int], object]], layout: Layout,
-                       name: str) -> StreamingQuery:
-    """One query feeding several tables: each micro-batch is persisted once and handed to every step."""
+                       name: str, parallel_steps: int = 4) -> StreamingQuery:
+    """One query feeding several tables: each micro-batch is persisted once and handed to every step.
+
+    The steps write independent tables from the same persisted batch, so they
+    run as concurrent Spark jobs (up to ``parallel_steps``); the batch counts
+    as done only when every step committed, and a failed step fails the batch,
+    which the query then retries under the same batch id.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for step in steps:
-                step(batch, batch_id)
+            with ThreadPoolExecutor(max_workers=max(1, min(parallel_steps, len(steps)))) as pool:
+                for f in [pool.submit(step, batch, batch_id) for step in steps]:
+                    f.result()
         finally:
             batch.unpersist()
 

@@ -30,10 +30,11 @@ _LOCK = threading.Lock()
 def config_for(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> PipelineConfig:
     """Pipeline configuration over the bronze tables of ``data_dir``."""
     d = data_dir.rstrip("/")
+    spread_to = spark.sparkContext.defaultParallelism
     if fs.is_file(f"{d}/ride_messages.parquet"):
-        source = MessageSource(format="parquet", path=d, glob="ride_messages.parquet")
+        source = MessageSource(format="parquet", path=d, glob="ride_messages.parquet", min_partitions=spread_to)
     else:
-        source = MessageSource(format="parquet", path=f"{d}/ride_messages")
+        source = MessageSource(format="parquet", path=f"{d}/ride_messages", min_partitions=spread_to)
     return PipelineConfig(warehouse=warehouse or new_workspace(spark, "warehouse"), messages=source,
                           bulk_dir=d, bulk_table="backfill_rides", lookups_dir=d)
 
