@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tarmac.functions.time import to_event_time
 from tarmac.operators.dedup import first_per_key, last_per_key, null_safe_anti_join
+from tarmac.operators.sequence import with_next, with_previous
 
 
 @dataclass(frozen=True)
@@ -174,15 +175,17 @@ def contact_history(changes: DataFrame) -> DataFrame:
 
     Rows sharing a time are represented by the greatest ride_id. A version
     starts at the first row and wherever the details differ from the row
-    before (NULL equal to NULL).
+    before (NULL equal to NULL); it ends where the next version starts. The
+    neighbour lookups are split by booking day, so a passenger with a large
+    share of all rides is not handled by one task.
     """
     rep = last_per_key(changes.select(*CONTACT_CHANGE_COLUMNS), ["passenger_id", "booking_timestamp"],
                        ["ride_id", "passenger_name", "passenger_email", "passenger_phone"])
-    details = F.struct("passenger_name", "passenger_email", "passenger_phone")
-    w = Window.partitionBy("passenger_id").orderBy("booking_timestamp")
-    rep = rep.withColumn("_d", details).withColumn("_prev", F.lag("_d").over(w))
+    rep = rep.withColumn("_d", F.struct("passenger_name", "passenger_email", "passenger_phone"))
+    rep = with_previous(rep, "passenger_id", "booking_timestamp", "_d", "_prev")
     starts = rep.where(F.col("_prev").isNull() | ~F.col("_d").eqNullSafe(F.col("_prev")))
-    starts = starts.withColumn("valid_to", F.lead("booking_timestamp").over(w))
+    starts = with_next(starts.withColumn("_from", F.col("booking_timestamp")), "passenger_id",
+                       "booking_timestamp", "_from", "valid_to")
     return starts.select("passenger_id", "passenger_name", "passenger_email", "passenger_phone",
                          F.col("booking_timestamp").alias("valid_from"), "valid_to",
                          F.col("valid_to").isNull().alias("is_current"))
