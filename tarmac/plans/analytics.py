@@ -178,3 +178,13 @@ def passenger_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
               .withColumn("week_offset", (F.datediff("week", "cohort_week") / 7).cast("int"))
               .groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("active")))
     return active.join(sizes, "cohort_week").select("cohort_week", "week_offset", "cohort_size", "active")
+
+
+def driver_earnings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and UTC booking day: rides, completed rides, fares and tips of completed rides."""
+    r = inputs.rides_table(spark, data_dir).where(F.col("driver_id").isNotNull())
+    return (r.groupBy("driver_id", F.to_date("booking_timestamp").alias("booking_date"))
+            .agg(F.count(F.lit(1)).alias("rides"),
+                 F.count_if(_completed()).alias("completed"),
+                 F.sum(F.when(_completed(), F.col("total_fare"))).alias("fares"),
+                 F.sum(F.when(_completed(), F.col("tip_amount"))).alias("tips")))

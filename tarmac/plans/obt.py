@@ -123,3 +123,20 @@ def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         out = encode(out, tables[table], label, label_col, id_col, target, null_safe=null_safe)
     return out.select("ride_id", "vehicle_make_id", "vehicle_type_id", "payment_method_id", "ride_status_id",
                       "pickup_city_id", "cancellation_reason_id")
+
+
+def city_version_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup city id: staged rides, OBT rows, and how many lookup rows each ride meets.
+
+    Append-only lookups repeat a ride once per matching lookup row; this shows
+    by how much, before anything downstream counts rides from the OBT.
+    """
+    cities = inputs.lookups(spark, data_dir)["map_cities"]
+    per_city = cities.groupBy(F.col("city_id").alias("_c")).agg(F.count(F.lit(1)).alias("lookup_rows"))
+    staged = inputs.staged_table(spark, data_dir)
+    rides = staged.groupBy("pickup_city_id").agg(F.count(F.lit(1)).alias("staged_rows"))
+    from tarmac.operators.broadcast import bounded_broadcast
+    j = rides.join(bounded_broadcast(per_city), rides["pickup_city_id"] == F.col("_c"), "left")
+    fan = F.coalesce(F.col("lookup_rows"), F.lit(1))
+    return j.select("pickup_city_id", "staged_rows", (F.col("staged_rows") * fan).alias("obt_rows"),
+                    F.coalesce(F.col("lookup_rows"), F.lit(0)).cast("long").alias("lookup_rows"))
