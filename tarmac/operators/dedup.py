@@ -1,4 +1,9 @@
-"""One row per key: first by an ordering, or latest by a sequence."""
+"""One row per key: first by an ordering, or latest by a sequence.
+
+The pick is a ``min``/``max`` over a struct that orders rows: the ordering
+columns, then every other column as a tie-break. Since the struct holds every
+column, the picked row is read back from it directly.
+"""
 
 from __future__ import annotations
 
@@ -8,29 +13,29 @@ from pyspark.sql import functions as F
 from tarmac.operators.order import sort_key
 
 
+def _pick(df: DataFrame, keys: list[str], order_by: list[str | Column], nulls_last: bool, agg) -> DataFrame:
+    others = [c for c in df.columns if c not in keys]
+    fields = sort_key(list(order_by) + [F.col(c) for c in others], nulls_last)
+    picked = df.groupBy(*keys).agg(agg(F.struct(*fields)).alias("_pick"))
+    first_other = len(order_by)
+    values = {c: F.col(f"_pick._v{first_other + j}").alias(c) for j, c in enumerate(others)}
+    return picked.select(*[F.col(c) if c in keys else values[c] for c in df.columns])
+
+
 def first_per_key(df: DataFrame, keys: list[str], order_by: list[str | Column],
                   nulls_last: bool = True) -> DataFrame:
     """Keep, for every key, the row that sorts first by ``order_by``.
 
     Keys compare as Spark groups them: NULL is a value of its own. Rows that
-    tie on the whole ordering tie on the remaining columns too, in column
+    tie on the whole ordering are ordered by the remaining columns, in column
     order, so the pick is deterministic. Column order is kept.
     """
-    others = [c for c in df.columns if c not in keys]
-    tie_break = [F.col(c) for c in others]
-    packed = F.struct(*sort_key(list(order_by) + tie_break, nulls_last),
-                      F.struct(*[F.col(c) for c in others]).alias("_row"))
-    picked = df.groupBy(*keys).agg(F.min(packed).alias("_pick"))
-    return picked.select(*[F.col(k) for k in keys], "_pick._row.*").select(*df.columns)
+    return _pick(df, keys, order_by, nulls_last, F.min)
 
 
 def last_per_key(df: DataFrame, keys: list[str], order_by: list[str | Column]) -> DataFrame:
     """Keep, for every key, the row that sorts last by ``order_by`` (NULLs smallest)."""
-    others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*sort_key(list(order_by) + [F.col(c) for c in others], nulls_last=False),
-                      F.struct(*[F.col(c) for c in others]).alias("_row"))
-    picked = df.groupBy(*keys).agg(F.max(packed).alias("_pick"))
-    return picked.select(*[F.col(k) for k in keys], "_pick._row.*").select(*df.columns)
+    return _pick(df, keys, order_by, False, F.max)
 
 
 def null_safe_anti_join(df: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.time import to_event_time
 from tarmac.operators.asof import asof_join
-from tarmac.operators.dedup import last_per_key
+from tarmac.operators.broadcast import bounded_broadcast
+from tarmac.operators.dedup import first_per_key, last_per_key
 from tarmac.operators.enrich import Lookup, denormalize, encode
 from tarmac.plans import inputs
 from tarmac.schema import OBT_COLUMNS
@@ -87,7 +88,6 @@ def city_versions(cities: DataFrame) -> DataFrame:
     """One row per (city_id, instant of updated_at); ties go to the smallest city, region, state."""
     v = (cities.withColumn("valid_from", to_event_time(F.col("updated_at")))
          .where(F.col("valid_from").isNotNull()))
-    from tarmac.operators.dedup import first_per_key
     return first_per_key(v.select("city_id", "valid_from", "city", "region", "state", "updated_at"),
                          ["city_id", "valid_from"], ["city", "region", "state", "updated_at"])
 
@@ -135,7 +135,6 @@ def city_version_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     per_city = cities.groupBy(F.col("city_id").alias("_c")).agg(F.count(F.lit(1)).alias("lookup_rows"))
     staged = inputs.staged_table(spark, data_dir)
     rides = staged.groupBy("pickup_city_id").agg(F.count(F.lit(1)).alias("staged_rows"))
-    from tarmac.operators.broadcast import bounded_broadcast
     j = rides.join(bounded_broadcast(per_city), rides["pickup_city_id"] == F.col("_c"), "left")
     fan = F.coalesce(F.col("lookup_rows"), F.lit(1))
     return j.select("pickup_city_id", "staged_rows", (F.col("staged_rows") * fan).alias("obt_rows"),

@@ -13,8 +13,8 @@ from tarmac.functions.payload import decode_payload, object_keys, parse_json_obj
 from tarmac.functions.time import to_event_time
 from tarmac.operators.broadcast import bounded_broadcast
 from tarmac.plans import inputs
-from tarmac.plans.staging import BULK_FLOW, MESSAGE_FLOW
-from tarmac.schema import DELIVERED_SCHEMA, LOOKUP_TABLES, RIDE_COLUMNS, RIDE_FIELDS
+from tarmac.plans.staging import BULK_FLOW, MESSAGE_FLOW, decode_messages
+from tarmac.schema import DELIVERED_SCHEMA, LOOKUP_TABLES, RIDE_COLUMNS
 
 
 def _stack(pairs: list[tuple[str, list[Column]]], names: list[str]) -> Column:
@@ -196,6 +196,5 @@ def quarantine_reason(rides_raw: DataFrame) -> DataFrame:
 
 def quarantine_bad_messages_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that cannot be staged cleanly, with the first reason, in one batch."""
-    from tarmac.plans.staging import decode_messages
     q = quarantine_reason(decode_messages(inputs.messages(spark, data_dir)))
     return q.where(F.col("reason").isNotNull())

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.sources import fs
+from tarmac.streaming.runner import run_available
 
 
 class SchemaConflictError(ValueError):
@@ -147,7 +148,6 @@ def read_bronze(spark: SparkSession, layout: BronzeLayout, dataset: str) -> Data
 def ingest_dataset(spark: SparkSession, landing_dir: str, dataset: str, layout: BronzeLayout,
                    timeout_s: float = 3600.0) -> int:
     """Append the dataset's newly landed files to its bronze table; returns rows appended."""
-    from tarmac.streaming.flows import run_available
     schema = resolve_schema(spark, landing_dir, dataset, layout.schema(dataset))
     if schema is None:
         return 0

@@ -20,11 +20,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A snapshot of table ``name`` under ``root``."""
-    return spark.read.parquet(table_path(spark_root(root), name))
-
-
-def spark_root(root: str) -> str:
-    return root.rstrip("/")
+    return spark.read.parquet(table_path(root, name))
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType,

@@ -22,7 +22,9 @@ from tarmac.plans.quality import quarantine_reason
 from tarmac.plans.staging import decode_messages, stage_bulk, stage_messages
 from tarmac.schema import RIDES_RAW_SCHEMA, STAGED_SCHEMA
 from tarmac.sources.messages import MessageSource, read_messages
-from tarmac.sources.tables import read_table_stream
+from tarmac.sources.tables import read_table, read_table_stream
+from tarmac.streaming.gold import OBT_SCHEMA
+from tarmac.streaming.runner import run_available
 
 # The silver watermark: bookings more than this behind the latest are late.
 OBT_WATERMARK = "3 minutes"
@@ -42,17 +44,6 @@ class Layout:
         return f"{self.root}/_checkpoints/{flow}"
 
 
-def run_available(query: StreamingQuery, timeout_s: float) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish; stop it and fail on timeout."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name} did not finish within {timeout_s} s")
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query {query.name} failed: {query.exception()}")
-    return query
-
-
 def _file_sink(df: DataFrame, path: str, checkpoint: str, name: str) -> StreamingQuery:
     return (df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
             .queryName(name).trigger(availableNow=True).start(path))
@@ -93,7 +84,6 @@ def stage_message_flow(spark: SparkSession, layout: Layout) -> StreamingQuery:
 
 def stage_bulk_flow(spark: SparkSession, bulk_dir: str, bulk_table: str, layout: Layout) -> StreamingQuery:
     """Silver ``stg_rides``, bulk flow: bronze bulk rows cast to the staged types."""
-    from tarmac.sources.tables import read_table
     schema = read_table(spark, bulk_dir, bulk_table).schema
     df = stage_bulk(read_table_stream(spark, bulk_dir, bulk_table, schema))
     return _file_sink(df, layout.table("silver", "stg_rides/bulk"), layout.checkpoint("stg_rides_bulk"),
@@ -120,7 +110,6 @@ def obt_flow(spark: SparkSession, layout: Layout, lookups: dict[str, DataFrame])
 
 
 def obt_stream(spark: SparkSession, layout: Layout) -> DataFrame:
-    from tarmac.streaming.gold import OBT_SCHEMA
     return spark.readStream.schema(OBT_SCHEMA).parquet(layout.table("silver", "silver_obt"))
 
 

@@ -46,7 +46,11 @@ class LocationWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stored = self.table.read_before(spark, batch_id)
+        candidates = gold.location_candidates(batch)
+        touched = self.table.touched(candidates)
+        if not touched:
+            return
+        stored = self.table.read_before(spark, batch_id, touched)
         self.table.replace(gold.merge_location(stored, batch), batch_id)
 
 
@@ -58,8 +62,10 @@ class PassengerLatestWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         accepted, rejected = gold.passenger_changes(batch)
-        stored = self.table.read_before(spark, batch_id)
-        self.table.replace(gold.merge_passenger_latest(stored, accepted), batch_id)
+        touched = self.table.touched(accepted)
+        stored = self.table.read_before(spark, batch_id, touched)
+        if touched:
+            self.table.replace(gold.merge_passenger_latest(stored, accepted), batch_id)
         self.rejects.append(rejected.agg(F.count(F.lit(1)).alias("rejected_rows"))
                             .select(F.lit(batch_id).cast("long").alias("batch_id"), "rejected_rows"), batch_id)
 
@@ -75,8 +81,12 @@ class DriverLatestWriter:
         known = self.pairs.read_before(spark, batch_id)
         fresh = gold.driver_ride_pairs(accepted).join(known, ["driver_id", "ride_id"], "left_anti")
         self.pairs.append(fresh, batch_id)
-        stored = self.table.read_before(spark, batch_id)
-        all_pairs = known.unionByName(self.pairs.read_batch(spark, batch_id))
+        touched = self.table.touched(accepted)
+        if not touched:
+            return
+        stored = self.table.read_before(spark, batch_id, touched)
+        drivers = accepted.select("driver_id").distinct()
+        all_pairs = known.unionByName(self.pairs.read_batch(spark, batch_id)).join(drivers, "driver_id", "left_semi")
         self.table.replace(gold.merge_driver_latest(stored, accepted, all_pairs), batch_id)
 
 
@@ -88,11 +98,13 @@ class ContactHistoryWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         accepted, _ = gold.passenger_changes(batch)
+        touched = self.table.touched(accepted)
         log = self.log.read_before(spark, batch_id)
-        stored = self.table.read_before(spark, batch_id)
+        stored = self.table.read_before(spark, batch_id, touched)
         merged = gold.merge_contact_history(stored, log, accepted)
         self.log.append(accepted.select(*gold.CONTACT_CHANGE_COLUMNS), batch_id)
-        self.table.replace(merged, batch_id)
+        if touched:
+            self.table.replace(merged, batch_id)
 
 
 @dataclass
@@ -101,8 +113,11 @@ class HourlyWriter:
 
     def __call__(self, new_first_seen: DataFrame, batch_id: int) -> None:
         spark = new_first_seen.sparkSession
-        stored = self.table.read_before(spark, batch_id)
-        self.table.replace(gold.merge_hourly(stored, gold.hourly_partials(new_first_seen)), batch_id)
+        partials = gold.hourly_partials(new_first_seen)
+        touched = self.table.touched(partials)
+        if touched:
+            stored = self.table.read_before(spark, batch_id, touched)
+            self.table.replace(gold.merge_hourly(stored, partials), batch_id)
 
 
 def obt_schema() -> T.StructType:

@@ -15,12 +15,16 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tarmac.operators.broadcast import bounded_broadcast
 from tarmac.plans import gold as G
-from tarmac.schema import ENVELOPE_SCHEMA, RIDE_COLUMNS, RIDES_RAW_SCHEMA
+from tarmac.schema import ENVELOPE_SCHEMA, RIDE_COLUMNS, RIDES_RAW_SCHEMA, STAGED_SCHEMA
+from tarmac.sinks.topic import TopicSink, publish
 from tarmac.session import new_workspace, pin_utc
 from tarmac.sources import fs
 from tarmac.sources.messages import MessageSource
+from tarmac.sources.tables import read_table
 from tarmac.streaming.pipeline import PipelineConfig, PipelineRun, run_pipeline, table_counts
 
 _RUNS: dict[tuple[str, str], PipelineRun] = {}
@@ -75,7 +79,6 @@ def silver_obt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import types as T
     schema = T.StructType([ENVELOPE_SCHEMA["partition"], ENVELOPE_SCHEMA["offset"],
                            T.StructField("reason", T.StringType(), True), T.StructField("rides", T.StringType(), True)])
     return pipeline_for(spark, data_dir).read_file_table(spark, "bronze", "rides_quarantine", schema)
@@ -138,7 +141,6 @@ def fact_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bounded_state_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tarmac.schema import STAGED_SCHEMA
     run = pipeline_for(spark, data_dir)
     return run.read_file_table(spark, "silver", "rides_bounded_dedup", STAGED_SCHEMA).select(*RIDE_COLUMNS)
 
@@ -162,7 +164,6 @@ def fact_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     they are joined by shuffle, not broadcast; the current city versions are
     few and broadcast after a size check.
     """
-    from tarmac.operators.broadcast import bounded_broadcast
     run = pipeline_for(spark, data_dir)
     t = run.tables
     fact = t.fact.read(spark)
@@ -193,8 +194,6 @@ def publish_ride_events(spark: SparkSession, data_dir: str, topic: str = RIDE_TO
 
     Returns the messages as the topic holds them.
     """
-    from tarmac.sinks.topic import TopicSink, publish
-    from tarmac.sources.tables import read_table
     pin_utc(spark)
     path = f"{new_workspace(spark, 'topic')}/{topic}"
     publish(read_table(spark, data_dir, "backfill_rides"), TopicSink(topic=topic, format="parquet", path=path))

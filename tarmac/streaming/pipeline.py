@@ -9,13 +9,13 @@ leaves the old one untouched.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.plans import gold as G
-from tarmac.schema import LOOKUP_TABLES, RIDE_COLUMNS, STAGED_SCHEMA
+from tarmac.schema import LOOKUP_TABLES, RIDE_COLUMNS, RIDES_RAW_SCHEMA, STAGED_SCHEMA
 from tarmac.session import pin_utc
 from tarmac.sources import fs
 from tarmac.sources.messages import MessageSource
@@ -45,28 +45,28 @@ class PipelineConfig:
     stages: tuple[str, ...] = ("bronze", "silver", "gold")
 
 
-@dataclass
 class Tables:
     """The stored tables of one pipeline generation."""
 
-    layout: flows.Layout
-    first_seen: AppendTable = field(init=False)
-
-    def __post_init__(self) -> None:
-        L = self.layout
+    def __init__(self, layout: flows.Layout) -> None:
+        self.layout = layout
+        L = layout
         self.first_seen = AppendTable(L.table("silver", "first_seen_rides"), STAGED_SCHEMA)
-        self.hourly = SnapshotTable(L.table("silver", "hourly_bookings"), W.HOURLY_SCHEMA)
-        self.passenger_latest = SnapshotTable(L.table("silver", "passenger_latest"), W.PASSENGER_LATEST_SCHEMA)
+        self.hourly = SnapshotTable(L.table("silver", "hourly_bookings"), W.HOURLY_SCHEMA,
+                                    ["window_start", "pickup_city_id"])
+        self.passenger_latest = SnapshotTable(L.table("silver", "passenger_latest"), W.PASSENGER_LATEST_SCHEMA,
+                                              ["passenger_id"])
         self.passenger_rejects = AppendTable(L.table("silver", "passenger_latest_rejects"), W.REJECTS_SCHEMA)
-        self.driver_latest = SnapshotTable(L.table("silver", "driver_latest"), W.DRIVER_LATEST_SCHEMA)
+        self.driver_latest = SnapshotTable(L.table("silver", "driver_latest"), W.DRIVER_LATEST_SCHEMA, ["driver_id"])
         self.driver_pairs = AppendTable(L.table("silver", "driver_latest_rides"), W.DRIVER_PAIRS_SCHEMA)
-        self.contact_history = SnapshotTable(L.table("silver", "passenger_contact_history"), W.CONTACT_SCHEMA)
+        self.contact_history = SnapshotTable(L.table("silver", "passenger_contact_history"), W.CONTACT_SCHEMA,
+                                             ["passenger_id"])
         self.contact_log = AppendTable(L.table("silver", "passenger_contact_changes"), W.CONTACT_LOG_SCHEMA)
         self.dims = {spec.name: AppendTable(L.table("gold", spec.name), W.first_seen_schema(spec))
                      for spec in G.DIMENSIONS}
         self.fact = AppendTable(L.table("gold", "fact"), W.first_seen_schema(G.FACT_RIDES))
         self.city_feed = AppendTable(L.table("gold", "city_version_feed"), W.first_seen_schema(G.CITY_VERSION_FEED))
-        self.dim_location = SnapshotTable(L.table("gold", "dim_location"), W.LOCATION_SCHEMA)
+        self.dim_location = SnapshotTable(L.table("gold", "dim_location"), W.LOCATION_SCHEMA, ["pickup_city_id"])
 
 
 def _generation_root(warehouse: str, full_refresh: bool) -> str:
@@ -93,7 +93,6 @@ class PipelineRun:
         return spark.read.schema(schema).parquet(path)
 
     def rides_raw(self, spark: SparkSession) -> DataFrame:
-        from tarmac.schema import RIDES_RAW_SCHEMA
         return self.read_file_table(spark, "bronze", "rides_raw", RIDES_RAW_SCHEMA)
 
     def stg_rides(self, spark: SparkSession) -> DataFrame:

@@ -7,12 +7,14 @@ same folder with the same rows, and readers only see folders whose write
 finished (Spark's ``_SUCCESS`` marker). Nothing is overwritten in place.
 
 ``AppendTable`` keeps every committed batch: the table is their union.
-``SnapshotTable`` keeps a full snapshot per batch: the table is the newest.
+``SnapshotTable`` keeps versions of hash buckets of a keyed table: the table
+is the newest version of every bucket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.sources import fs
@@ -71,17 +73,55 @@ class AppendTable(_BatchFolders):
 
 
 class SnapshotTable(_BatchFolders):
-    """A keyed table rewritten per batch (copy on write); readers take the newest snapshot."""
+    """A keyed table upserted per batch, rewriting only the key buckets the batch touches.
 
-    prefix = "v"
+    Rows are spread over ``buckets`` folders by a hash of the key. A batch
+    writes, under its own version folder, the new content of each bucket its
+    changes fall in; the table is, per bucket, its newest committed version.
+    A batch's cost is therefore the size of the buckets it touches, not of
+    the table; and since a version is computed only from earlier ones, a
+    retried batch id rewrites the same folder with the same rows.
+    """
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        ids = self.committed()
-        return self._read(spark, ids[-1:])
+    prefix = "v"
 
-    def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        ids = [i for i in self.committed() if i < batch_id]
-        return self._read(spark, ids[-1:])
+    def __init__(self, path: str, schema: T.StructType, keys: list[str], buckets: int = 64):
+        super().__init__(path, schema)
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def touched(self, changes: DataFrame) -> list[int]:
+        """Buckets holding the keys of ``changes`` (at most ``buckets`` values reach the driver)."""
+        return sorted(r[0] for r in changes.select(self.bucket_of().alias("b")).distinct().collect())
+
+    def _latest(self, before: int | None) -> dict[int, str]:
+        latest: dict[int, str] = {}
+        for v in self.committed():
+            if before is not None and v >= before:
+                break
+            for name in fs.list_dirs(self.folder(v)):
+                if name.startswith("bucket="):
+                    latest[int(name.split("=", 1)[1])] = f"{self.folder(v)}/{name}"
+        return latest
+
+    def _read_paths(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
 
-    def replace(self, df: DataFrame, batch_id: int) -> None:
-        self._write(df, batch_id)
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._read_paths(spark, sorted(self._latest(None).values()))
+
+    def read_before(self, spark: SparkSession, batch_id: int, buckets: list[int] | None = None) -> DataFrame:
+        """The table as earlier batches left it, restricted to ``buckets`` when given."""
+        latest = self._latest(batch_id)
+        keep = latest if buckets is None else {b: p for b, p in latest.items() if b in set(buckets)}
+        return self._read_paths(spark, sorted(keep.values()))
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows`` as the new content of the buckets they fall in."""
+        out = rows.select(*[f.name for f in self.schema.fields]).withColumn("bucket", self.bucket_of())
+        out.write.mode("overwrite").partitionBy("bucket").parquet(self.folder(batch_id))

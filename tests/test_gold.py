@@ -38,7 +38,7 @@ CHANGES = [
 
 
 def _history(spark, root, batches):
-    table = SnapshotTable(f"{root}/hist", W.CONTACT_SCHEMA)
+    table = SnapshotTable(f"{root}/hist", W.CONTACT_SCHEMA, ["passenger_id"], buckets=4)
     log = AppendTable(f"{root}/log", W.CONTACT_LOG_SCHEMA)
     writer = W.ContactHistoryWriter(table, log)
     for i, rows in enumerate(batches):
@@ -51,7 +51,7 @@ def test_contact_history_is_independent_of_batching_and_replay(spark, scratch):
     reordered = [CHANGES[3:5], CHANGES[0:1] + CHANGES[6:], CHANGES[1:3] + CHANGES[5:6]]
     assert _history(spark, f"{scratch}/b", reordered) == whole
     # a replayed batch id recomputes the same snapshot
-    table = SnapshotTable(f"{scratch}/c/hist", W.CONTACT_SCHEMA)
+    table = SnapshotTable(f"{scratch}/c/hist", W.CONTACT_SCHEMA, ["passenger_id"], buckets=4)
     log = AppendTable(f"{scratch}/c/log", W.CONTACT_LOG_SCHEMA)
     writer = W.ContactHistoryWriter(table, log)
     writer(_rides(spark, reordered[0]), 0)
@@ -80,7 +80,7 @@ def test_late_change_is_spliced_between_neighbours(spark, scratch):
 
 
 def _latest(spark, root, batches):
-    table = SnapshotTable(f"{root}/latest", W.PASSENGER_LATEST_SCHEMA)
+    table = SnapshotTable(f"{root}/latest", W.PASSENGER_LATEST_SCHEMA, ["passenger_id"], buckets=4)
     rejects = AppendTable(f"{root}/rejects", W.REJECTS_SCHEMA)
     writer = W.PassengerLatestWriter(table, rejects)
     for i, rows in enumerate(batches):
@@ -112,7 +112,7 @@ def test_first_seen_dimension_never_updates(spark, scratch):
 
 
 def _location(spark, root, batches):
-    table = SnapshotTable(f"{root}/loc", W.LOCATION_SCHEMA)
+    table = SnapshotTable(f"{root}/loc", W.LOCATION_SCHEMA, ["pickup_city_id"], buckets=4)
     writer = W.LocationWriter(table)
     schema = W.OBT_SCHEMA
     for i, rows in enumerate(batches):
@@ -138,3 +138,16 @@ def test_location_history_splices_late_versions(spark, scratch):
     assert city2[0][6] == city2[1][5] and city2[1][6] is None and city2[1][7] is True and city2[0][7] is False
     city7 = [r for r in whole if r[0] == 7]
     assert len(city7) == 1 and city7[0][3] == "South " and city7[0][5] == dt.datetime(2026, 4, 20, 3, 30)
+
+
+def test_snapshot_rewrites_only_touched_buckets(spark, scratch):
+    table = SnapshotTable(f"{scratch}/latest", W.PASSENGER_LATEST_SCHEMA, ["passenger_id"], buckets=8)
+    writer = W.PassengerLatestWriter(table, AppendTable(f"{scratch}/rejects", W.REJECTS_SCHEMA))
+    many = [{"ride_id": f"r{i}", "passenger_id": f"p{i}", "booking_timestamp": t(1)} for i in range(200)]
+    writer(_rides(spark, many), 0)
+    writer(_rides(spark, [{"ride_id": "x", "passenger_id": "p7", "booking_timestamp": t(9)}]), 1)
+    import os
+    local = table.folder(1).replace("file:", "")
+    assert len([d for d in os.listdir(local) if d.startswith("bucket=")]) == 1
+    rows = {r.passenger_id: r.last_booked_at for r in table.read(spark).collect()}
+    assert len(rows) == 200 and rows["p7"] == t(9) and rows["p8"] == t(1)
