@@ -1,4 +1,4 @@
-"""Lookup joins: enrich rides with attributes of small reference tables.
+"""Lookup joins: enrich rides with attributes of small lookup tables.
 
 Every join is a LEFT equi-join from the rides to a lookup; a NULL or unknown
 key keeps the ride with NULL attributes, and a key held by several lookup rows

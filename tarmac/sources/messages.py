@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.schema import ENVELOPE_SCHEMA
 
-# Messages per micro-batch, as the reference deployment caps them.
+# Default cap on messages per micro-batch.
 MAX_MESSAGES_PER_BATCH = 10_000
 
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns what the SQL states, on the regular and the odd tables."""
+"""Every query with SQL restating it returns what the SQL states, on the regular and the odd tables."""
 
 import os
 
@@ -26,7 +26,7 @@ FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(data_dir(f))]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_its_sql(spark, name, folder):
     d = data_dir(folder)
     df = query(name)(spark, d)
     cols, expected = sql_rows(duck(d), ORACLES[name])
