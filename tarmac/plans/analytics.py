@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.time import local_text_to_instant
+from tarmac.functions.time import local_text_to_instant, minutes_between
 from tarmac.operators.broadcast import bounded_broadcast
+from tarmac.operators.sequence import with_next
 from tarmac.operators.topk import top_k_per_group
 from tarmac.plans import inputs
 
@@ -188,3 +189,27 @@ def driver_earnings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_if(_completed()).alias("completed"),
                  F.sum(F.when(_completed(), F.col("total_fare"))).alias("fares"),
                  F.sum(F.when(_completed(), F.col("tip_amount"))).alias("tips")))
+
+
+def driver_shift_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver: idle time between a ride's dropoff and the driver's next pickup.
+
+    Rides need a driver, a parsable pickup time and a duration; they are
+    ordered by pickup time, then ride_id. ``overlaps`` counts next pickups
+    before the dropoff (a double-booked driver). The neighbour lookup is split
+    by pickup day, so a driver with a large share of all rides is not handled
+    by one task.
+    """
+    r = inputs.rides_table(spark, data_dir)
+    pickup_at = local_text_to_instant(F.col("pickup_timestamp"))
+    t = (r.select("driver_id", "ride_id", "duration_minutes", pickup_at.alias("pickup_at"))
+         .where(F.col("driver_id").isNotNull() & F.col("pickup_at").isNotNull() & F.col("duration_minutes").isNotNull())
+         .withColumn("_order", F.struct("pickup_at", "ride_id")))
+    t = with_next(t, "driver_id", "_order", "pickup_at", "_next_pickup", bucket=F.date_trunc("day", "pickup_at"))
+    dropoff = F.timestamp_add("MINUTE", F.col("duration_minutes"), F.col("pickup_at"))
+    gap = minutes_between(F.col("_next_pickup"), dropoff)
+    t = t.withColumn("_gap", gap)
+    return (t.groupBy("driver_id")
+            .agg(F.count(F.lit(1)).alias("rides"), F.count("_gap").alias("gaps"),
+                 F.avg("_gap").alias("avg_gap_minutes"), F.max("_gap").alias("max_gap_minutes"),
+                 F.count_if(F.col("_gap") < 0).alias("overlaps")))
