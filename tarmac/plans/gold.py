@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.functions.time import to_event_time
+from tarmac.operators.conform import entity_view
 from tarmac.operators.dedup import first_per_key, last_per_key, null_safe_anti_join
 from tarmac.operators.sequence import with_next, with_previous
 
@@ -71,7 +72,7 @@ def first_rows(rows: DataFrame, spec: FirstSeenSpec) -> DataFrame:
     for k in spec.skip_null:
         rows = rows.where(F.col(k).isNotNull())
     needed = list(dict.fromkeys(list(spec.columns) + list(spec.order)))
-    picked = first_per_key(rows.select(*needed), list(spec.keys), list(spec.order))
+    picked = first_per_key(entity_view(rows, needed), list(spec.keys), list(spec.order))
     return picked.select(*spec.columns)
 
 
