@@ -51,7 +51,7 @@ class Tables:
     def __init__(self, layout: flows.Layout) -> None:
         self.layout = layout
         L = layout
-        self.first_seen = AppendTable(L.table("silver", "first_seen_rides"), STAGED_SCHEMA)
+        self.first_seen = AppendTable(L.table("silver", "first_seen_rides"), STAGED_SCHEMA, ["ride_id"])
         self.hourly = SnapshotTable(L.table("silver", "hourly_bookings"), W.HOURLY_SCHEMA,
                                     ["window_start", "pickup_city_id"])
         self.passenger_latest = SnapshotTable(L.table("silver", "passenger_latest"), W.PASSENGER_LATEST_SCHEMA,
@@ -62,10 +62,11 @@ class Tables:
         self.contact_history = SnapshotTable(L.table("silver", "passenger_contact_history"), W.CONTACT_SCHEMA,
                                              ["passenger_id"])
         self.contact_log = AppendTable(L.table("silver", "passenger_contact_changes"), W.CONTACT_LOG_SCHEMA)
-        self.dims = {spec.name: AppendTable(L.table("gold", spec.name), W.first_seen_schema(spec))
+        self.dims = {spec.name: AppendTable(L.table("gold", spec.name), W.first_seen_schema(spec), list(spec.keys))
                      for spec in G.DIMENSIONS}
-        self.fact = AppendTable(L.table("gold", "fact"), W.first_seen_schema(G.FACT_RIDES))
-        self.city_feed = AppendTable(L.table("gold", "city_version_feed"), W.first_seen_schema(G.CITY_VERSION_FEED))
+        self.fact = AppendTable(L.table("gold", "fact"), W.first_seen_schema(G.FACT_RIDES), list(G.FACT_KEYS))
+        self.city_feed = AppendTable(L.table("gold", "city_version_feed"), W.first_seen_schema(G.CITY_VERSION_FEED),
+                                     list(G.CITY_VERSION_FEED.keys))
         self.dim_location = SnapshotTable(L.table("gold", "dim_location"), W.LOCATION_SCHEMA, ["pickup_city_id"])
 
 

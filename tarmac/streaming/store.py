@@ -54,22 +54,58 @@ class _BatchFolders:
 
 
 class AppendTable(_BatchFolders):
-    """Rows appended by batch; a stored row is never changed."""
+    """Rows appended by batch; a stored row is never changed.
+
+    With ``keys`` the rows of each batch are also split into hash buckets of
+    the key, so that a batch checking its keys against the table reads only
+    the buckets those keys fall in (Spark prunes the other ``bucket=``
+    folders).
+    """
 
     prefix = "batch"
 
+    def __init__(self, path: str, schema: T.StructType, keys: list[str] | None = None, buckets: int = 64):
+        super().__init__(path, schema)
+        self.keys = list(keys) if keys else None
+        self.buckets = buckets
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def touched(self, rows: DataFrame) -> list[int] | None:
+        """Buckets holding the keys of ``rows`` (None when the table is not bucketed)."""
+        if not self.keys:
+            return None
+        return sorted(r[0] for r in rows.select(self.bucket_of().alias("b")).distinct().collect())
+
+    def _read_ids(self, spark: SparkSession, ids: list[int], buckets: list[int] | None = None) -> DataFrame:
+        if not self.keys:
+            return self._read(spark, ids)
+        if not ids or buckets == []:
+            return spark.createDataFrame([], self.schema)
+        with_parts = T.StructType(list(self.schema.fields) + [T.StructField(self.prefix, T.LongType(), True),
+                                                              T.StructField("bucket", T.IntegerType(), True)])
+        df = spark.read.schema(with_parts).option("basePath", self.path).parquet(*[self.folder(i) for i in ids])
+        if buckets is not None:
+            df = df.where(F.col("bucket").isin(buckets))
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, self.committed())
+        return self._read_ids(spark, self.committed())
 
-    def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """What batches before ``batch_id`` committed; the input of batch ``batch_id``."""
-        return self._read(spark, [i for i in self.committed() if i < batch_id])
+    def read_before(self, spark: SparkSession, batch_id: int, buckets: list[int] | None = None) -> DataFrame:
+        """What batches before ``batch_id`` committed (in ``buckets`` when given); batch ``batch_id``'s input."""
+        return self._read_ids(spark, [i for i in self.committed() if i < batch_id], buckets)
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        return self._read(spark, [i for i in self.committed() if i == batch_id])
+        return self._read_ids(spark, [i for i in self.committed() if i == batch_id])
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        self._write(df, batch_id)
+        if not self.keys:
+            self._write(df, batch_id)
+            return
+        out = df.select(*[f.name for f in self.schema.fields]).withColumn("bucket", self.bucket_of())
+        out.write.mode("overwrite").partitionBy("bucket").parquet(self.folder(batch_id))
 
 
 class SnapshotTable(_BatchFolders):

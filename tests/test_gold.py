@@ -98,7 +98,7 @@ def test_latest_upsert_ignores_arrival_order(spark, scratch):
 
 
 def test_first_seen_dimension_never_updates(spark, scratch):
-    table = AppendTable(f"{scratch}/dim", W.first_seen_schema(gold.DIM_PASSENGER))
+    table = AppendTable(f"{scratch}/dim", W.first_seen_schema(gold.DIM_PASSENGER), ["passenger_id"], buckets=4)
     writer = W.FirstSeenWriter(table, gold.DIM_PASSENGER)
     obt_rows = lambda rows: _rides(spark, rows).withColumn("vehicle_make", F.lit(None).cast("string"))
     writer(obt_rows(CHANGES[1:2]), 0)
@@ -151,3 +151,17 @@ def test_snapshot_rewrites_only_touched_buckets(spark, scratch):
     assert len([d for d in os.listdir(local) if d.startswith("bucket=")]) == 1
     rows = {r.passenger_id: r.last_booked_at for r in table.read(spark).collect()}
     assert len(rows) == 200 and rows["p7"] == t(9) and rows["p8"] == t(1)
+
+
+def test_first_seen_reads_only_touched_buckets(spark, scratch):
+    table = AppendTable(f"{scratch}/dim", W.first_seen_schema(gold.DIM_PASSENGER), ["passenger_id"], buckets=8)
+    writer = W.FirstSeenWriter(table, gold.DIM_PASSENGER)
+    obt_rows = lambda rows: _rides(spark, rows).withColumn("vehicle_make", F.lit(None).cast("string"))
+    writer(obt_rows([{"ride_id": f"r{i}", "passenger_id": f"p{i}", "booking_timestamp": t(1)} for i in range(200)]), 0)
+    probe = obt_rows([{"ride_id": "x", "passenger_id": "p7", "booking_timestamp": t(2)}])
+    touched = table.touched(probe.select("passenger_id"))
+    stored = table.read_before(spark, 1, touched)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert len(touched) == 1 and "PartitionFilters: [isnotnull(bucket" in plan
+    in_bucket = table.read(spark).withColumn("b", table.bucket_of()).where(F.col("b") == touched[0]).count()
+    assert 0 < stored.count() == in_bucket < 200
