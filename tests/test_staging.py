@@ -88,3 +88,27 @@ def test_invalid_utf8_becomes_replacement_character(spark):
 def test_copies_stay_separate_rows(spark):
     rows = _stage(spark, [enc(RIDE), enc(RIDE)])
     assert len(rows) == 2 and rows[0] == rows[1]
+
+
+def test_quarantine_reasons_in_order(spark):
+    from tarmac.plans.quality import quarantine_reason
+    missing = dict(RIDE)
+    del missing["vehicle_color"]
+    payloads = [
+        None,                                                       # null_value
+        b"\xff\xfe{}",                                              # not_json (invalid UTF-8)
+        b"healthcheck",                                             # not_json
+        b"[1, 2]",                                                  # not_json (not an object)
+        enc(dict(RIDE, ride_id="   ")),                             # no_ride_id
+        enc({k: v for k, v in RIDE.items() if k != "ride_id"}),     # no_ride_id (absent)
+        enc(dict(RIDE, distance_miles="12.3 mi")),                  # bad_field
+        enc(dict(RIDE, booking_timestamp="pending")),               # bad_field (not ISO-8601)
+        enc(dict(missing, driver_rating="4,87")),                   # bad_field before missing_field
+        enc(missing),                                               # missing_field
+        enc(dict(RIDE, app_version="9", device={"os": "x"})),       # clean: extra fields allowed
+        enc(dict(RIDE, rating=None, cancellation_reason_id=None)),  # clean: JSON nulls are values
+    ]
+    rows = quarantine_reason(decode_messages(_messages(spark, payloads))).orderBy("offset").collect()
+    assert [r.reason for r in rows] == ["null_value", "not_json", "not_json", "not_json", "no_ride_id", "no_ride_id",
+                                        "bad_field", "bad_field", "bad_field", "missing_field", None, None]
+    assert rows[0].rides is None and rows[2].rides == "healthcheck"
