@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +33,7 @@ def object_keys(text: Column) -> Column:
     return F.json_object_keys(text)
 
 
-def to_payload(df: DataFrame, columns: list[str]) -> Column:
+def to_payload(columns: list[str]) -> Column:
     """One JSON object per row, NULLs written as null, times to the microsecond."""
     return F.to_json(
         F.struct(*[F.col(c) for c in columns]),

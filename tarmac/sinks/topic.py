@@ -27,7 +27,7 @@ class TopicSink:
 def ride_messages(rides: DataFrame, topic: str, columns: list[str] = RIDE_COLUMNS) -> DataFrame:
     """One message per row: NULL key, the ride as UTF-8 JSON (NULLs written as null), the topic."""
     return rides.select(F.lit(None).cast("binary").alias("key"),
-                        to_payload(rides, columns).cast("binary").alias("value"),
+                        to_payload(columns).cast("binary").alias("value"),
                         F.lit(topic).alias("topic"))
 
 

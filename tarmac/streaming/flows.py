@@ -24,7 +24,6 @@ from tarmac.schema import RIDES_RAW_SCHEMA, STAGED_SCHEMA
 from tarmac.sources.messages import MessageSource, read_messages
 from tarmac.sources.tables import read_table, read_table_stream
 from tarmac.streaming.gold import OBT_SCHEMA
-from tarmac.streaming.runner import run_available
 
 # The silver watermark: bookings more than this behind the latest are late.
 OBT_WATERMARK = "3 minutes"

@@ -22,6 +22,7 @@ from tarmac.sources.messages import MessageSource
 from tarmac.sources.tables import read_table
 from tarmac.streaming import flows
 from tarmac.streaming import gold as W
+from tarmac.streaming.runner import run_available
 from tarmac.streaming.store import AppendTable, SnapshotTable
 
 BOUNDED_DEDUP_DELAY = "2 days"
@@ -115,13 +116,13 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig) -> PipelineRun:
     tables = Tables(layout)
     t = config.timeout_s
     if "bronze" in config.stages:
-        flows.run_available(flows.ingest_messages(spark, config.messages, layout), t)
-        flows.run_available(flows.quarantine_messages(spark, layout), t)
+        run_available(flows.ingest_messages(spark, config.messages, layout), t)
+        run_available(flows.quarantine_messages(spark, layout), t)
     if "silver" in config.stages:
-        flows.run_available(flows.stage_message_flow(spark, layout), t)
-        flows.run_available(flows.stage_bulk_flow(spark, config.bulk_dir, config.bulk_table, layout), t)
+        run_available(flows.stage_message_flow(spark, layout), t)
+        run_available(flows.stage_bulk_flow(spark, config.bulk_dir, config.bulk_table, layout), t)
         # lookups are read again on every run, after bronze has finished
-        flows.run_available(flows.obt_flow(spark, layout, _lookups(spark, config.lookups_dir)), t)
+        run_available(flows.obt_flow(spark, layout, _lookups(spark, config.lookups_dir)), t)
         first_seen = W.FirstSeenWriter(tables.first_seen, W.FIRST_SEEN_RIDES)
         hourly = W.HourlyWriter(tables.hourly)
         steps = [
@@ -130,15 +131,15 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig) -> PipelineRun:
             W.DriverLatestWriter(tables.driver_latest, tables.driver_pairs),
             W.ContactHistoryWriter(tables.contact_history, tables.contact_log),
         ]
-        flows.run_available(flows.foreach_batch_flow(flows.staged_stream(spark, layout), steps, layout,
+        run_available(flows.foreach_batch_flow(flows.staged_stream(spark, layout), steps, layout,
                                                      "stg_rides_keyed"), t)
-        flows.run_available(flows.bounded_dedup_flow(spark, layout, BOUNDED_DEDUP_DELAY), t)
+        run_available(flows.bounded_dedup_flow(spark, layout, BOUNDED_DEDUP_DELAY), t)
     if "gold" in config.stages:
         steps = [W.FirstSeenWriter(tables.dims[s.name], s) for s in G.DIMENSIONS]
         steps += [W.FirstSeenWriter(tables.fact, G.FACT_RIDES), W.FirstSeenWriter(tables.city_feed,
                                                                                    G.CITY_VERSION_FEED),
                   W.LocationWriter(tables.dim_location)]
-        flows.run_available(flows.foreach_batch_flow(flows.obt_stream(spark, layout), steps, layout, "gold"), t)
+        run_available(flows.foreach_batch_flow(flows.obt_stream(spark, layout), steps, layout, "gold"), t)
     return PipelineRun(config, layout, tables)
 
 
