@@ -213,3 +213,27 @@ def driver_shift_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rides"), F.count("_gap").alias("gaps"),
                  F.avg("_gap").alias("avg_gap_minutes"), F.max("_gap").alias("max_gap_minutes"),
                  F.count_if(F.col("_gap") < 0).alias("overlaps")))
+
+
+def driver_utilization_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and UTC pickup day: rides, minutes driven on completed rides, and the span they cover.
+
+    Rides need a driver and a parsable pickup time. ``busy_minutes`` sums the
+    duration of completed rides; ``span_minutes`` runs from the day's first
+    pickup to its last dropoff; ``utilization`` is busy over span, NULL when
+    the span is not positive.
+    """
+    r = inputs.rides_table(spark, data_dir)
+    pickup_at = local_text_to_instant(F.col("pickup_timestamp"))
+    t = (r.select("driver_id", "ride_status_id", "duration_minutes", pickup_at.alias("pickup_at"))
+         .where(F.col("driver_id").isNotNull() & F.col("pickup_at").isNotNull()))
+    dropoff_at = F.timestamp_add("MINUTE", F.col("duration_minutes"), F.col("pickup_at"))
+    per_day = (t.groupBy("driver_id", F.to_date("pickup_at").alias("pickup_date"))
+               .agg(F.count(F.lit(1)).alias("rides"),
+                    F.coalesce(F.sum(F.when(_completed(), F.col("duration_minutes"))), F.lit(0)).cast("long")
+                    .alias("busy_minutes"),
+                    F.min("pickup_at").alias("first_pickup"), F.max(dropoff_at).alias("last_dropoff")))
+    span = minutes_between(F.col("last_dropoff"), F.col("first_pickup"))
+    return per_day.select("driver_id", "pickup_date", "rides", "busy_minutes", "first_pickup", "last_dropoff",
+                          span.alias("span_minutes"),
+                          F.when(span > 0, F.col("busy_minutes") / span).alias("utilization"))

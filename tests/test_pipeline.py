@@ -61,3 +61,20 @@ def test_two_deliveries_and_a_rerun(spark, scratch):
     run3 = run_pipeline(spark, config)
     assert {n: t.committed() for n, t in run3.tables.dims.items()} == before
     assert run3.tables.fact.read(spark).count() == run2.tables.fact.read(spark).count()
+
+
+def test_stages_resume_where_they_stopped(spark, scratch):
+    from dataclasses import replace
+
+    from tarmac.streaming.jobs import config_for
+    d = data_dir("sf0.001")
+    whole = run_pipeline(spark, config_for(spark, d, warehouse=f"{scratch}/whole"))
+    stepwise = config_for(spark, d, warehouse=f"{scratch}/steps")
+    for stages in (("bronze",), ("silver",), ("gold",), ("bronze", "silver", "gold")):
+        run = run_pipeline(spark, replace(stepwise, stages=stages))
+    for name, table in whole.tables.dims.items():
+        assert sorted(map(str, table.read(spark).collect())) == sorted(map(str, run.tables.dims[name].read(spark).collect()))
+    assert sorted(map(str, whole.tables.fact.read(spark).collect())) == \
+        sorted(map(str, run.tables.fact.read(spark).collect()))
+    assert sorted(map(str, whole.tables.dim_location.read(spark).collect())) == \
+        sorted(map(str, run.tables.dim_location.read(spark).collect()))
