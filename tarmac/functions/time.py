@@ -11,6 +11,7 @@ ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]
 # The same without a zone, seconds required: how producers write local times.
 ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 _ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+_NO_SECONDS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2})(?=$|Z|[+-])"
 
 ISO_OUT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -22,7 +23,9 @@ def to_event_time(text: Column) -> Column:
     Anything else, an impossible date included, is NULL. The result does not
     depend on the session time zone.
     """
-    with_zone = F.when(text.rlike(_ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
+    # seconds are optional in ISO-8601; Spark's cast needs them once a zone follows
+    full = F.regexp_replace(text, _NO_SECONDS, "$1:00")
+    with_zone = F.when(full.rlike(_ZONE_SUFFIX), full).otherwise(F.concat(full, F.lit("Z")))
     return F.when(text.rlike(ISO_DATETIME), with_zone.try_cast("timestamp"))
 
 
