@@ -44,31 +44,32 @@ class PipelineConfig:
     timeout_s: float = 3600.0
     full_refresh: bool = False
     stages: tuple[str, ...] = ("bronze", "silver", "gold")
+    buckets: int = 64
 
 
 class Tables:
     """The stored tables of one pipeline generation."""
 
-    def __init__(self, layout: flows.Layout) -> None:
+    def __init__(self, layout: flows.Layout, buckets: int = 64) -> None:
         self.layout = layout
-        L = layout
-        self.first_seen = AppendTable(L.table("silver", "first_seen_rides"), STAGED_SCHEMA, ["ride_id"])
+        L, n = layout, buckets
+        self.first_seen = AppendTable(L.table("silver", "first_seen_rides"), STAGED_SCHEMA, ["ride_id"], n)
         self.hourly = SnapshotTable(L.table("silver", "hourly_bookings"), W.HOURLY_SCHEMA,
-                                    ["window_start", "pickup_city_id"])
+                                    ["window_start", "pickup_city_id"], n)
         self.passenger_latest = SnapshotTable(L.table("silver", "passenger_latest"), W.PASSENGER_LATEST_SCHEMA,
-                                              ["passenger_id"])
+                                              ["passenger_id"], n)
         self.passenger_rejects = AppendTable(L.table("silver", "passenger_latest_rejects"), W.REJECTS_SCHEMA)
-        self.driver_latest = SnapshotTable(L.table("silver", "driver_latest"), W.DRIVER_LATEST_SCHEMA, ["driver_id"])
+        self.driver_latest = SnapshotTable(L.table("silver", "driver_latest"), W.DRIVER_LATEST_SCHEMA, ["driver_id"], n)
         self.driver_pairs = AppendTable(L.table("silver", "driver_latest_rides"), W.DRIVER_PAIRS_SCHEMA)
         self.contact_history = SnapshotTable(L.table("silver", "passenger_contact_history"), W.CONTACT_SCHEMA,
-                                             ["passenger_id"])
+                                             ["passenger_id"], n)
         self.contact_log = AppendTable(L.table("silver", "passenger_contact_changes"), W.CONTACT_LOG_SCHEMA)
-        self.dims = {spec.name: AppendTable(L.table("gold", spec.name), W.first_seen_schema(spec), list(spec.keys))
+        self.dims = {spec.name: AppendTable(L.table("gold", spec.name), W.first_seen_schema(spec), list(spec.keys), n)
                      for spec in G.DIMENSIONS}
-        self.fact = AppendTable(L.table("gold", "fact"), W.first_seen_schema(G.FACT_RIDES), list(G.FACT_KEYS))
+        self.fact = AppendTable(L.table("gold", "fact"), W.first_seen_schema(G.FACT_RIDES), list(G.FACT_KEYS), n)
         self.city_feed = AppendTable(L.table("gold", "city_version_feed"), W.first_seen_schema(G.CITY_VERSION_FEED),
-                                     list(G.CITY_VERSION_FEED.keys))
-        self.dim_location = SnapshotTable(L.table("gold", "dim_location"), W.LOCATION_SCHEMA, ["pickup_city_id"])
+                                     list(G.CITY_VERSION_FEED.keys), n)
+        self.dim_location = SnapshotTable(L.table("gold", "dim_location"), W.LOCATION_SCHEMA, ["pickup_city_id"], n)
 
 
 def _generation_root(warehouse: str, full_refresh: bool) -> str:
@@ -113,7 +114,7 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig) -> PipelineRun:
     """Run the refresh once; returns the run's tables for reading."""
     pin_utc(spark)
     layout = flows.Layout(_generation_root(config.warehouse.rstrip("/"), config.full_refresh))
-    tables = Tables(layout)
+    tables = Tables(layout, config.buckets)
     t = config.timeout_s
     if "bronze" in config.stages:
         run_available(flows.ingest_messages(spark, config.messages, layout), t)
