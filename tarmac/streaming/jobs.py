@@ -39,8 +39,9 @@ def config_for(spark: SparkSession, data_dir: str, warehouse: str | None = None)
         source = MessageSource(format="parquet", path=d, glob="ride_messages.parquet", min_partitions=spread_to)
     else:
         source = MessageSource(format="parquet", path=f"{d}/ride_messages", min_partitions=spread_to)
+    # one key bucket per task slot: a batch touching every bucket rewrites them in one wave of tasks
     return PipelineConfig(warehouse=warehouse or new_workspace(spark, "warehouse"), messages=source,
-                          bulk_dir=d, bulk_table="backfill_rides", lookups_dir=d)
+                          bulk_dir=d, bulk_table="backfill_rides", lookups_dir=d, buckets=spread_to)
 
 
 def pipeline_for(spark: SparkSession, data_dir: str) -> PipelineRun:
