@@ -18,6 +18,7 @@ from tarmac.plans import gold as G
 from tarmac.schema import LOOKUP_TABLES, RIDE_COLUMNS, RIDES_RAW_SCHEMA, STAGED_SCHEMA
 from tarmac.session import pin_utc
 from tarmac.sources import fs
+from tarmac.sources.landing import BronzeLayout, ingest_dataset
 from tarmac.sources.messages import MessageSource
 from tarmac.sources.tables import read_table
 from tarmac.streaming import flows
@@ -33,14 +34,18 @@ class PipelineConfig:
     """Where data comes from and where the pipeline keeps its tables.
 
     ``bulk_dir``/``bulk_table`` name the bronze bulk rides, ``lookups_dir``
-    the folder holding the six bronze lookups.
+    the folder holding the six bronze lookups. With ``landing_dir`` the bronze
+    stage first ingests the landed files of ``landed_datasets`` into the
+    generation's own bronze folder, and the later stages read those tables.
     """
 
     warehouse: str
     messages: MessageSource
-    bulk_dir: str
-    lookups_dir: str
+    bulk_dir: str | None = None
+    lookups_dir: str | None = None
     bulk_table: str = "bulk_rides"
+    landing_dir: str | None = None
+    landed_datasets: tuple[str, ...] = ("bulk_rides",) + tuple(LOOKUP_TABLES)
     timeout_s: float = 3600.0
     full_refresh: bool = False
     stages: tuple[str, ...] = ("bronze", "silver", "gold")
@@ -116,14 +121,21 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig) -> PipelineRun:
     layout = flows.Layout(_generation_root(config.warehouse.rstrip("/"), config.full_refresh))
     tables = Tables(layout, config.buckets)
     t = config.timeout_s
+    bronze = f"{layout.root}/bronze"
+    bulk_dir, bulk_table, lookups_dir = config.bulk_dir, config.bulk_table, config.lookups_dir
+    if config.landing_dir:
+        bulk_dir, bulk_table, lookups_dir = bronze, "bulk_rides", bronze
     if "bronze" in config.stages:
+        if config.landing_dir:
+            for dataset in config.landed_datasets:
+                ingest_dataset(spark, config.landing_dir, dataset, BronzeLayout(layout.root), t)
         run_available(flows.ingest_messages(spark, config.messages, layout), t)
         run_available(flows.quarantine_messages(spark, layout), t)
     if "silver" in config.stages:
         run_available(flows.stage_message_flow(spark, layout), t)
-        run_available(flows.stage_bulk_flow(spark, config.bulk_dir, config.bulk_table, layout), t)
+        run_available(flows.stage_bulk_flow(spark, bulk_dir, bulk_table, layout), t)
         # lookups are read again on every run, after bronze has finished
-        run_available(flows.obt_flow(spark, layout, _lookups(spark, config.lookups_dir)), t)
+        run_available(flows.obt_flow(spark, layout, _lookups(spark, lookups_dir)), t)
         first_seen = W.FirstSeenWriter(tables.first_seen, W.FIRST_SEEN_RIDES)
         hourly = W.HourlyWriter(tables.hourly)
         steps = [

@@ -78,3 +78,26 @@ def test_stages_resume_where_they_stopped(spark, scratch):
         sorted(map(str, run.tables.fact.read(spark).collect()))
     assert sorted(map(str, whole.tables.dim_location.read(spark).collect())) == \
         sorted(map(str, run.tables.dim_location.read(spark).collect()))
+
+
+def test_refresh_ingests_landed_files_first(spark, scratch):
+    import json
+    import os
+
+    from tarmac.schema import RIDE_COLUMNS
+    src = data_dir("sf0.001")
+    land = f"{scratch}/landing".replace("file:", "")
+    os.makedirs(land, exist_ok=True)
+    for name, table in [("bulk_rides", "backfill_rides")] + [(n, n) for n in LOOKUP_TABLES]:
+        rows = [r.asDict() for r in spark.read.parquet(f"{src}/{table}.parquet").collect()]
+        with open(os.path.join(land, f"{name}.json"), "w") as f:
+            json.dump(rows, f)
+    config = PipelineConfig(warehouse=f"{scratch}/warehouse", landing_dir=land,
+                            messages=MessageSource(format="parquet", path=src, glob="ride_messages.parquet"))
+    run = run_pipeline(spark, config)
+    bulk = spark.read.parquet(f"{src}/backfill_rides.parquet")
+    staged = run.stg_rides(spark)
+    assert staged.count() == bulk.count() + spark.read.parquet(f"{src}/ride_messages.parquet").count()
+    assert run.silver_obt(spark).where(F.col("vehicle_make").isNotNull()).count() > 0
+    assert run_pipeline(spark, config).stg_rides(spark).count() == staged.count()
+    assert set(staged.columns) == set(RIDE_COLUMNS)
