@@ -165,3 +165,21 @@ def test_first_seen_reads_only_touched_buckets(spark, scratch):
     assert len(touched) == 1 and "PartitionFilters: [isnotnull(bucket" in plan
     in_bucket = table.read(spark).withColumn("b", table.bucket_of()).where(F.col("b") == touched[0]).count()
     assert 0 < stored.count() == in_bucket < 200
+
+
+def test_crashed_attempt_is_invisible_and_retry_replaces_it(spark, scratch):
+    import os
+    table = AppendTable(f"{scratch}/dim", W.first_seen_schema(gold.DIM_PASSENGER), ["passenger_id"], buckets=4)
+    writer = W.FirstSeenWriter(table, gold.DIM_PASSENGER)
+    obt_rows = lambda rows: _rides(spark, rows).withColumn("vehicle_make", F.lit(None).cast("string"))
+    writer(obt_rows(CHANGES[:2]), 0)
+    # a crashed attempt of batch 1: rows written, no commit marker
+    partial = obt_rows(CHANGES[4:5]).select("passenger_id", "passenger_name", "passenger_email", "passenger_phone")
+    partial.write.parquet(table.folder(1) + "/bucket=0")
+    assert table.committed() == [0]
+    assert {r.passenger_id for r in table.read(spark).collect()} == {"p1"}
+    writer(obt_rows(CHANGES[2:]), 1)
+    assert table.committed() == [0, 1]
+    rows = table.read(spark).collect()
+    assert sorted(r.passenger_id for r in rows) == ["p1", "p2", "p3"]
+    assert not os.path.exists(table.folder(1).replace("file:", "") + "/bucket=0/_SUCCESS")
