@@ -191,14 +191,12 @@ def driver_earnings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum(F.when(_completed(), F.col("tip_amount"))).alias("tips")))
 
 
-def driver_shift_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per driver: idle time between a ride's dropoff and the driver's next pickup.
+def _ride_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ride with a driver, parsable pickup and duration, and the gap to the driver's next pickup.
 
-    Rides need a driver, a parsable pickup time and a duration; they are
-    ordered by pickup time, then ride_id. ``overlaps`` counts next pickups
-    before the dropoff (a double-booked driver). The neighbour lookup is split
-    by pickup day, so a driver with a large share of all rides is not handled
-    by one task.
+    Rides are ordered by pickup time, then ride_id; the neighbour lookup is
+    split by pickup day, so a driver with a large share of all rides is not
+    handled by one task.
     """
     r = inputs.rides_table(spark, data_dir)
     pickup_at = local_text_to_instant(F.col("pickup_timestamp"))
@@ -207,12 +205,27 @@ def driver_shift_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
          .withColumn("_order", F.struct("pickup_at", "ride_id")))
     t = with_next(t, "driver_id", "_order", "pickup_at", "_next_pickup", bucket=F.date_trunc("day", "pickup_at"))
     dropoff = F.timestamp_add("MINUTE", F.col("duration_minutes"), F.col("pickup_at"))
-    gap = minutes_between(F.col("_next_pickup"), dropoff)
-    t = t.withColumn("_gap", gap)
-    return (t.groupBy("driver_id")
-            .agg(F.count(F.lit(1)).alias("rides"), F.count("_gap").alias("gaps"),
-                 F.avg("_gap").alias("avg_gap_minutes"), F.max("_gap").alias("max_gap_minutes"),
-                 F.count_if(F.col("_gap") < 0).alias("overlaps")))
+    return t.withColumn("_gap", minutes_between(F.col("_next_pickup"), dropoff))
+
+
+def _gap_summary(gaps: DataFrame, *keys) -> DataFrame:
+    return gaps.groupBy(*keys).agg(F.count(F.lit(1)).alias("rides"), F.count("_gap").alias("gaps"),
+                                   F.avg("_gap").alias("avg_gap_minutes"), F.max("_gap").alias("max_gap_minutes"),
+                                   F.count_if(F.col("_gap") < 0).alias("overlaps"))
+
+
+def driver_shift_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver: idle time between a ride's dropoff and the driver's next pickup.
+
+    ``overlaps`` counts next pickups before the dropoff (a double-booked driver).
+    """
+    return _gap_summary(_ride_gaps(spark, data_dir), "driver_id")
+
+
+def driver_shift_gaps_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same per driver and UTC pickup day of the earlier ride of each gap."""
+    gaps = _ride_gaps(spark, data_dir)
+    return _gap_summary(gaps, "driver_id", F.to_date("pickup_at").alias("pickup_date"))
 
 
 def driver_utilization_daily(spark: SparkSession, data_dir: str) -> DataFrame:
