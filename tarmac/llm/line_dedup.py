@@ -6,7 +6,7 @@ where their documents are counted exactly and the one that keeps the line is cho
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from hashlib import blake2b
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tarmac.llm.texts import checkpointed, documents, id_and_text, map_texts
+from tarmac.llm.texts import checkpointed, documents, map_texts
 
 SPACES = " \t\n\v\f\r"
 MIN_CHARS = 20
@@ -100,15 +100,19 @@ def dedup_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_filter_bits: int = MAX_FILTER_BITS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Per document: ``doc_id``, ``text`` without the removed lines, ``n_lines`` before and ``n_dropped``.
 
     A line of ``min_chars`` characters or more that occurs in ``min_documents`` documents stays only in the one with
     the largest id, there with all its occurrences. White space at its ends and the case of A-Z don't matter.
     Shorter lines always stay. A null text counts as one empty line and stays null. Rows with the same id, or with
-    a null id, count as one document, which sorts before all others when null. Other columns are left out.
+    a null id, count as one document, which sorts before all others when null. Columns named in ``carry`` come along in
+    the struct ``carried``; others are left out.
     """
-    docs = id_and_text(docs, id_col, text_col)
+    carried = F.struct(*[F.col(f"`{c}`") for c in carry]) if carry else F.lit(None)
+    whole = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), carried.alias("carried"))
+    docs = whole.select("doc_id", "text")
     known = docs.sparkSession.sparkContext.broadcast(repeat_filter(docs, min_chars, max_filter_bits))
 
     def suspects():
@@ -139,7 +143,8 @@ def dedup_lines(
         .groupBy(F.col("doc_id").alias("in_doc"))
         .agg(F.collect_set("key").alias("drop"))
     )
-    marked = docs.join(drops, docs.doc_id.eqNullSafe(drops.in_doc), "left")
+    marked = whole.join(drops, whole["doc_id"].eqNullSafe(drops["in_doc"]), "left")
+    kept = ["doc_id", "carried"] if carry else ["doc_id"]
 
     def remove(row: dict) -> tuple:
         text, drop = row["text"], set(row["drop"] or ())
@@ -151,7 +156,7 @@ def dedup_lines(
         return "\n".join(kept), len(lines), len(lines) - len(kept)
 
     columns = "text string, n_lines long, n_dropped long"
-    return map_texts(marked.select("doc_id", F.struct("text", "drop").alias("row")), columns, lambda: remove, "row")
+    return map_texts(marked.select(*kept, F.struct("text", "drop").alias("row")), columns, lambda: remove, "row")
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
