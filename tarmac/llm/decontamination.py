@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ WINDOW_WORDS = 8
 #: Windows with fewer ordinary words say too little about where they come from.
 MIN_LITERALS = 4
 FILTER_BITS = 1 << 24
-TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d]+|\w+|[.!?\n]")
+TOKEN = re.compile(r"[^\W\d]\w*|\d+(?:[.,:/]\d+)*\w*|[.!?\n]")
 NUMBER_WORDS = "two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred thousand million"
 UNIT_WORDS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces pound "
@@ -49,26 +51,44 @@ class Words(dict):
         return value
 
 
-def templates(text: str | None, words: Words, size: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
-    """(hash of every window, whether it has enough ordinary words, all words, which of them are placeholders).
+@dataclass
+class Windows:
+    """All windows of some texts' words: the window at ``i`` takes the words from ``i`` on and belongs to ``text[i]``."""
+
+    hashes: np.ndarray
+    usable: np.ndarray
+    text: np.ndarray
+    at: np.ndarray
+    words: np.ndarray
+    slot: np.ndarray
+
+
+def templates(texts: list[str | None], words: Words, size: int = WINDOW_WORDS) -> Windows:
+    """Windows of the texts' templates. ``usable`` are those inside one text with enough ordinary words, ``at`` is a
+    word's place in its text and ``slot`` tells which words are placeholders.
 
     A name is a capitalised word that doesn't start a sentence; a unit follows a number.
     """
-    tokens = TOKEN.findall(text or "")
+    tokens = [TOKEN.findall(text or "") for text in texts]
+    text = np.repeat(np.arange(len(texts)), list(map(len, tokens)))
+    tokens = list(chain.from_iterable(tokens))
     values = np.fromiter(map(words.__getitem__, tokens), np.uint64, len(tokens))
     kinds = (values & np.uint64(7)).astype(np.int8)
     before = np.append([STOP], kinds[:-1])[: len(kinds)]
+    before[1:][text[1:] != text[:-1]] = STOP
     slot = (kinds == NUMBER) | ((kinds == CAPITAL) & (before != STOP)) | ((kinds == UNIT) & (before == NUMBER))
     values = np.where(slot, kinds.astype(np.uint64), values >> np.uint64(3))
     word = np.flatnonzero(kinds != STOP)
-    values, slot, tokens = values[word], slot[word], [tokens[i] for i in word]
+    values, slot, text = values[word], slot[word], text[word]
     n = max(0, len(word) - size + 1)
-    hashes, literals = np.zeros(n, np.uint64), np.zeros(n, np.int64)
+    hashes, literals = np.zeros(n, np.uint64), np.zeros(n, np.int8)
     for i in range(size if n else 0):
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + values[i : i + n]
         literals += ~slot[i : i + n]
     hashes ^= hashes >> np.uint64(29)
-    return hashes, literals >= min(MIN_LITERALS, size), tokens, slot
+    usable = (literals >= min(MIN_LITERALS, size)) & (text[:n] == text[len(text) - n :])
+    at = np.arange(len(text)) - np.searchsorted(text, text)
+    return Windows(hashes, usable, text, at, np.array(tokens, object)[word], slot)
 
 
 def template_windows(texts: DataFrame, known: np.ndarray | None = None, size: int = WINDOW_WORDS) -> DataFrame:
@@ -86,13 +106,12 @@ def template_windows(texts: DataFrame, known: np.ndarray | None = None, size: in
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part, rows = batch.slice(start, SLICE_ROWS), []
-                for row, text in enumerate(part.column(1).to_pylist()):
-                    hashes, usable, tokens, slot = templates(text, words, size)
-                    if shared is not None and len(hashes):
-                        usable &= shared.value[hashes & np.uint64(FILTER_BITS - 1)]
-                    for at in np.flatnonzero(usable):
-                        slots = [tokens[at + i].lower() for i in np.flatnonzero(slot[at : at + size])]
-                        rows.append((row, hashes[at].astype(np.int64), at, slots))
+                found = templates(part.column(1).to_pylist(), words, size)
+                if shared is not None:
+                    found.usable &= shared.value[found.hashes & np.uint64(FILTER_BITS - 1)]
+                for i in np.flatnonzero(found.usable):
+                    slots = [word.lower() for word in found.words[i : i + size][found.slot[i : i + size]]]
+                    rows.append((found.text[i], found.hashes[i].astype(np.int64), found.at[i], slots))
                 if rows:
                     row, window, at, slots = zip(*rows)
                     ids = part.column(0).take(pa.array(row)).cast(arrow[0].type)
