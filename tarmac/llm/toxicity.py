@@ -58,20 +58,34 @@ def pair_ids(text: str | None, numbers: dict[str, int]) -> np.ndarray:
     return np.append([0], ids[:-1]) * VOCABULARY + ids if len(ids) else ids
 
 
-def count_pairs(texts: DataFrame, numbers: dict[str, int]) -> DataFrame:
-    """(pair, n) over all of ``texts`` (one column)."""
+def count_pairs(texts: DataFrame, numbers: dict[str, int]) -> np.ndarray:
+    """How often each unit (column) follows each other one (row), over all of ``texts`` (one column).
+
+    Every task sends a row of counts for each unit it met; the rows of a unit are added up before they are collected.
+    """
+
+    def rows_of(table: np.ndarray) -> pa.RecordBatch:
+        used = np.flatnonzero(table.any(axis=1))
+        return pa.RecordBatch.from_pydict({"unit": used, "n": pa.array([table[i].tobytes() for i in used], pa.binary())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(VOCABULARY**2, np.int64)
+        table = np.zeros(VOCABULARY**2, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                np.add.at(seen, pair_ids(text.as_py(), numbers), 1)
-        pairs = np.flatnonzero(seen)
-        for i in range(0, len(pairs), 1 << 16):
-            part = pairs[i : i + (1 << 16)]
-            yield pa.RecordBatch.from_pydict({"pair": part, "n": seen[part]})
+                np.add.at(table, pair_ids(text.as_py(), numbers), 1)
+        yield rows_of(table.reshape(VOCABULARY, VOCABULARY))
 
-    return texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((VOCABULARY, VOCABULARY), np.int64)
+        for batch in batches:
+            for unit, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                table[unit] += np.frombuffer(n, np.int64)
+        yield rows_of(table)
+
+    schema, total = "unit long, n binary", np.zeros((VOCABULARY, VOCABULARY), np.int64)
+    for row in texts.mapInArrow(count, schema).repartition("unit").mapInArrow(add, schema).collect():
+        total[row.unit] = np.frombuffer(row.n, np.int64)
+    return total
 
 
 def class_model(pairs: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -99,16 +113,11 @@ def fit_toxicity(
     sample = labelled_texts(docs, labels, label, rows_per_class)
     numbers = choose_units(sample)
 
-    def table(texts: DataFrame) -> np.ndarray:
-        """At most VOCABULARY ** 2 counts."""
-        counts = np.zeros(VOCABULARY**2)
-        found = count_pairs(texts, numbers).toArrow()
-        counts[found["pair"].to_numpy()] = found["n"].to_numpy()
-        return counts.reshape(VOCABULARY, VOCABULARY)
-
-    followed = np.count_nonzero(table(docs.select("text")), axis=0) + 1.0
+    followed = np.count_nonzero(count_pairs(docs.select("text"), numbers), axis=0) + 1.0
     shared = followed / followed.sum()
-    toxic, ordinary = (class_model(table(sample.where(F.col("label") == c).select("text")), shared) for c in (1, 0))
+    toxic, ordinary = (
+        class_model(count_pairs(sample.where(F.col("label") == c).select("text"), numbers), shared) for c in (1, 0)
+    )
     ratios = (toxic - ordinary).astype(np.float32)
     rows = mean_ratios(sample, numbers, ratios).select("label", "ratio").collect()
     share = {r[0]: r[1] for r in labels.groupBy(F.col(label).cast("int")).count().collect()}
