@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import accumulate, combinations
-from math import ceil, comb
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -52,9 +52,9 @@ def block_masks(n_prints: int, max_bits: int) -> list[int]:
     """Masks such that two fingerprints within ``max_bits`` agree under at least one, as signed 64-bit numbers.
 
     The 64 bits fall into blocks; differing bits touch at most ``max_bits`` of them and each mask takes the others.
-    More fingerprints get more blocks, hence longer keys and as few chance candidates.
+    Each has two blocks or more; many fingerprints get more blocks, hence longer keys and as few chance candidates.
     """
-    blocks = max_bits + 1
+    blocks = max_bits + 2
     while blocks < 12 and comb(blocks, max_bits) * n_prints / 2 ** (BITS * (1 - max_bits / blocks)) > MAX_CHANCE_CANDIDATES:
         blocks += 1
     edges = [BITS * i // blocks for i in range(blocks + 1)]
