@@ -129,12 +129,13 @@ def city_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.avg("total_fare").alias("avg_fare")))
 
 
-def approx_distinct_passengers_city_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate; relative standard error ``rsd`` keeps groups well within 5%."""
+def approx_distinct_passengers_city_day(spark: SparkSession, data_dir: str, log_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate from a sketch of 2 ** ``log_size`` cells, near exact for small groups and within 5% for all."""
     r = inputs.rides_table(spark, data_dir)
     return (r.groupBy("pickup_city_id", F.to_date("booking_timestamp").alias("booking_date"))
             .agg(F.count(F.lit(1)).alias("rides"),
-                 F.approx_count_distinct("passenger_id", rsd).cast("double").alias("passengers_estimate")))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("passenger_id", F.lit(log_size))), F.lit(0))
+                 .cast("double").alias("passengers_estimate")))
 
 
 def approx_fare_quantiles_city(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -182,12 +183,12 @@ def passenger_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_earnings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per driver and UTC booking day: rides, completed rides, fares and tips of completed rides."""
+    """Per driver and UTC booking day: rides, completed rides, fares without tips and tips of completed rides."""
     r = inputs.rides_table(spark, data_dir).where(F.col("driver_id").isNotNull())
     return (r.groupBy("driver_id", F.to_date("booking_timestamp").alias("booking_date"))
             .agg(F.count(F.lit(1)).alias("rides"),
                  F.count_if(_completed()).alias("completed"),
-                 F.sum(F.when(_completed(), F.col("total_fare"))).alias("fares"),
+                 F.sum(F.when(_completed(), F.col("subtotal"))).alias("fares"),
                  F.sum(F.when(_completed(), F.col("tip_amount"))).alias("tips")))
 
 

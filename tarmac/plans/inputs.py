@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from tarmac.operators.spread import spread
 from tarmac.plans.staging import staged_rides
 from tarmac.schema import LOOKUP_TABLES, RIDE_COLUMNS
 from tarmac.session import new_workspace, pin_utc
+from tarmac.sources import fs
 from tarmac.sources.tables import read_table
 
 MESSAGES = "ride_messages"
@@ -49,14 +49,15 @@ def rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_seen(s).select(*RIDE_COLUMNS)
 
 
-# --- silver tables written once per application and data folder ------------------
+# --- silver tables written once per application and state of the data folder ------------------
 
-_SILVER: dict[tuple[str, str], str] = {}
+_SILVER: dict[tuple, str] = {}
 _LOCK = threading.Lock()
 
 
 def silver_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder holding ``stg_rides`` and ``first_seen_rides`` for ``data_dir``, written on first use.
+    """Folder holding ``stg_rides`` and ``first_seen_rides`` for ``data_dir``, written on first use
+    and again after files were added or replaced.
 
     Reports read these stored tables instead of parsing the topic and
     deduplicating again: the JSON is parsed once, the dedup shuffle runs once,
@@ -65,7 +66,7 @@ def silver_root(spark: SparkSession, data_dir: str) -> str:
     executors and cut the lineage of every report.
     """
     pin_utc(spark)
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), fs.ride_files(data_dir))
     with _LOCK:
         if key not in _SILVER:
             root = new_workspace(spark, "silver")

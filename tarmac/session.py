@@ -21,6 +21,8 @@ def shared_root(spark: SparkSession) -> str:
     folder taken and registered as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     if not root:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-"))
         root = spark.sparkContext.getCheckpointDir()

@@ -80,6 +80,12 @@ def glob_files(pattern: str) -> list[tuple[str, int, int]]:
     return [(s.getPath().toString(), int(s.getLen()), int(s.getModificationTime())) for s in statuses if s.isFile()]
 
 
+def ride_files(data_dir: str) -> tuple:
+    """Names, sizes and times of the files holding rides, messages and lookups; changes when any of them does."""
+    tables = f"{data_dir.rstrip('/')}/{{ride_messages,backfill_rides,map_*}}"
+    return tuple(sorted(f for end in (".parquet", ".parquet/*.parquet", "/*.parquet") for f in glob_files(tables + end)))
+
+
 def rename(src: str, dst: str) -> bool:
     """Move ``src`` to ``dst`` within one file system."""
     p, fs, jvm = _jvm_fs(src)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tarmac.sources import fs
+from tarmac.sources.tables import ANY_AGE
 from tarmac.streaming.runner import run_available
 
 
@@ -73,26 +74,18 @@ def merge_schemas(stored: T.StructType, inferred: T.StructType) -> T.StructType:
 
 @dataclass(frozen=True)
 class StoredSchema:
-    """A dataset's schema and how far inference has gone: the newest file time seen and the
-    files stamped with exactly that time (so a file landing in the same millisecond is not missed)."""
+    """A dataset's schema and the files it was inferred from, by name: a file may land late with an old timestamp."""
 
     schema: T.StructType
-    inferred_through_ms: int
-    files_at_boundary: tuple[str, ...] = ()
+    files: tuple[str, ...] = ()
 
     def to_json(self) -> str:
-        return json.dumps({"schema": json.loads(self.schema.json()), "inferred_through_ms": self.inferred_through_ms,
-                           "files_at_boundary": list(self.files_at_boundary)})
+        return json.dumps({"schema": json.loads(self.schema.json()), "files": self.files})
 
     @staticmethod
     def from_json(text: str) -> "StoredSchema":
         d = json.loads(text)
-        return StoredSchema(T.StructType.fromJson(d["schema"]), int(d["inferred_through_ms"]),
-                            tuple(d.get("files_at_boundary", [])))
-
-    def is_new(self, path: str, mtime_ms: int) -> bool:
-        return mtime_ms > self.inferred_through_ms or (
-            mtime_ms == self.inferred_through_ms and path not in self.files_at_boundary)
+        return StoredSchema(T.StructType.fromJson(d["schema"]), tuple(d["files"]))
 
 
 def resolve_schema(spark: SparkSession, landing_dir: str, dataset: str, schema_path: str) -> T.StructType | None:
@@ -100,21 +93,21 @@ def resolve_schema(spark: SparkSession, landing_dir: str, dataset: str, schema_p
     text = fs.read_text(schema_path)
     stored = StoredSchema.from_json(text) if text else None
     files = landed_files(landing_dir, dataset)
-    new = [f for f in files if stored is None or stored.is_new(f[0], f[2])]
+    known = set(stored.files) if stored else set()
+    new = [path for path, _, _ in files if path not in known]
     if not new:
         return stored.schema if stored else None
-    inferred = infer_schema(spark, [p for p, _, _ in new])
+    inferred = infer_schema(spark, new)
     schema = merge_schemas(stored.schema, inferred) if stored else T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in inferred.fields if f.name != "_corrupt_record"])
-    through = max(m for _, _, m in files)
-    fs.write_text(schema_path, StoredSchema(schema, through, tuple(p for p, _, m in files if m == through)).to_json())
+    fs.write_text(schema_path, StoredSchema(schema, tuple(sorted(known.union(new)))).to_json())
     return schema
 
 
 def read_json_stream(spark: SparkSession, landing_dir: str, dataset: str, schema: T.StructType,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of the dataset's landed arrays, one row per element."""
-    reader = (spark.readStream.schema(schema).option("multiLine", True)
+    reader = (spark.readStream.schema(schema).option("multiLine", True).option("maxFileAge", ANY_AGE)
               .option("pathGlobFilter", dataset_glob(dataset)))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -145,7 +138,7 @@ def read_bronze(spark: SparkSession, layout: BronzeLayout, dataset: str) -> Data
 
 
 def ingest_dataset(spark: SparkSession, landing_dir: str, dataset: str, layout: BronzeLayout,
-                   timeout_s: float = 3600.0) -> int:
+                   timeout_s: float | None = None) -> int:
     """Append the dataset's newly landed files to its bronze table; returns rows appended."""
     schema = resolve_schema(spark, landing_dir, dataset, layout.schema(dataset))
     if schema is None:
@@ -166,7 +159,7 @@ MANIFEST_REPORT = T.StructType([T.StructField("dataset", T.StringType(), False),
 
 
 def ingest_manifest(spark: SparkSession, manifest: DataFrame, landing_dir: str, layout: BronzeLayout,
-                    timeout_s: float = 3600.0) -> DataFrame:
+                    timeout_s: float | None = None) -> DataFrame:
     """Ingest every dataset the manifest names; report whether it landed and rows loaded now.
 
     The manifest is configuration, one small row per dataset: its distinct

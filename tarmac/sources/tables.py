@@ -12,6 +12,10 @@ from pyspark.sql import types as T
 from tarmac.sources import fs
 
 
+# a file stream skips files much older than the newest it has seen, unless told otherwise
+ANY_AGE = "36500d"
+
+
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` under ``root``: ``name.parquet`` if present, else ``name``."""
     candidate = f"{root.rstrip('/')}/{name}.parquet"
@@ -31,7 +35,7 @@ def read_table_stream(spark: SparkSession, root: str, name: str, schema: T.Struc
     since a file stream needs a folder. A folder written by a streaming file
     sink is read through its commit log, so only committed files are seen.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     single = f"{root.rstrip('/')}/{name}.parquet"

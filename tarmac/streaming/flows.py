@@ -135,14 +135,15 @@ def foreach_batch_flow(df: DataFrame, steps: list[Callable[[DataFrame, int], obj
 
 
 def bounded_dedup_flow(spark: SparkSession, layout: Layout, delay: str) -> StreamingQuery:
-    """Deduplicate staged rides by ride_id keeping keys only for ``delay`` of event time.
+    """Deduplicate staged rides by ride_id keeping keys only for ``delay`` after they arrive.
 
     State is bounded by the watermark, at the price of exactness: a ride
-    repeated after the delay passes again. Rows without a booking time use
-    the batch's processing time as event time.
+    repeated after the delay passes again. The watermark follows the rows'
+    arrival, so a ride seen for the first time passes however long ago it was
+    booked.
     """
     s = staged_stream(spark, layout).withColumn(
-        "_event_time", F.coalesce(F.col("booking_timestamp"), F.current_timestamp()))
-    d = s.withWatermark("_event_time", delay).dropDuplicatesWithinWatermark(["ride_id"]).drop("_event_time")
+        "_arrived", F.current_timestamp())
+    d = s.withWatermark("_arrived", delay).dropDuplicatesWithinWatermark(["ride_id"]).drop("_arrived")
     return _file_sink(d, layout.table("silver", "rides_bounded_dedup"), layout.checkpoint("rides_bounded_dedup"),
                       "rides_bounded_dedup")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import threading
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from tarmac.sources.tables import read_table
 from tarmac.streaming.pipeline import PipelineConfig, PipelineRun, run_pipeline, table_counts
 
 _RUNS: dict[tuple[str, str], PipelineRun] = {}
+_TAKEN: dict[tuple[str, str], tuple] = {}
 _LOCK = threading.Lock()
 
 
@@ -45,24 +47,31 @@ def config_for(spark: SparkSession, data_dir: str, warehouse: str | None = None)
 
 
 def pipeline_for(spark: SparkSession, data_dir: str) -> PipelineRun:
-    """The refreshed tables for ``data_dir`` in this application (refreshed on first use)."""
+    """The refreshed tables for ``data_dir`` in this application, refreshed on first use and when files changed."""
     pin_utc(spark)
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
     with _LOCK:
-        if key not in _RUNS:
-            _RUNS[key] = run_pipeline(spark, config_for(spark, data_dir))
+        files = fs.ride_files(data_dir)
+        if _TAKEN.get(key) != files:
+            config = _RUNS[key].config if key in _RUNS else config_for(spark, data_dir)
+            _RUNS[key] = run_pipeline(spark, config)
+            _TAKEN[key] = files
         return _RUNS[key]
 
 
-def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the refresh (incrementally when it ran before) and report every table's row count."""
+def medallion_refresh(spark: SparkSession, data_dir: str, full_refresh: bool = False) -> DataFrame:
+    """Run the refresh and report every table's row count.
+
+    It takes only new input when it ran before; ``full_refresh`` rebuilds every table from all input.
+    """
     pin_utc(spark)
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
     with _LOCK:
         previous = _RUNS.get(key)
         config = previous.config if previous else config_for(spark, data_dir)
-        _RUNS[key] = run_pipeline(spark, config)
-        run = _RUNS[key]
+        files = fs.ride_files(data_dir)
+        run = run_pipeline(spark, replace(config, full_refresh=full_refresh))
+        _RUNS[key], _TAKEN[key] = replace(run, config=config), files
     return table_counts(spark, run)
 
 

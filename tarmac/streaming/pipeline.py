@@ -46,7 +46,7 @@ class PipelineConfig:
     bulk_table: str = "bulk_rides"
     landing_dir: str | None = None
     landed_datasets: tuple[str, ...] = ("bulk_rides",) + tuple(LOOKUP_TABLES)
-    timeout_s: float = 3600.0
+    timeout_s: float | None = None
     full_refresh: bool = False
     stages: tuple[str, ...] = ("bronze", "silver", "gold")
     buckets: int = 64

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql.streaming import StreamingQuery
 
 
-def run_available(query: StreamingQuery, timeout_s: float) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish; stop it and fail on timeout."""
-    finished = query.awaitTermination(timeout_s)
+def run_available(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to finish; with a time limit, stop it and fail beyond that."""
+    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() or True
     if not finished:
         query.stop()
         raise TimeoutError(f"streaming query {query.name} did not finish within {timeout_s} s")

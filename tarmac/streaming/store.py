@@ -53,7 +53,38 @@ class _BatchFolders:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self.folder(batch_id))
 
 
-class AppendTable(_BatchFolders):
+class _Bucketed(_BatchFolders):
+    """A table split into hash buckets of its key.
+
+    The number of buckets is fixed when the table is first written and kept in
+    the file ``_buckets`` beside its batches: a key must fall into the same
+    bucket in every later run, whatever that run is set to.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, keys: list[str] | None, buckets: int):
+        super().__init__(path, schema)
+        self.keys = list(keys) if keys else None
+        self._wanted = buckets
+        self._settled: int | None = None
+
+    @property
+    def buckets(self) -> int:
+        if self._settled is None:
+            text = fs.read_text(f"{self.path}/_buckets")
+            self._settled = int(text) if text else None
+        return self._settled or self._wanted
+
+    def _settle(self) -> None:
+        count = self.buckets
+        if self._settled is None:
+            fs.write_text(f"{self.path}/_buckets", str(count))
+            self._settled = count
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+
+class AppendTable(_Bucketed):
     """Rows appended by batch; a stored row is never changed.
 
     With ``keys`` the rows of each batch are also split into hash buckets of
@@ -65,12 +96,7 @@ class AppendTable(_BatchFolders):
     prefix = "batch"
 
     def __init__(self, path: str, schema: T.StructType, keys: list[str] | None = None, buckets: int = 64):
-        super().__init__(path, schema)
-        self.keys = list(keys) if keys else None
-        self.buckets = buckets
-
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        super().__init__(path, schema, keys, buckets)
 
     def touched(self, rows: DataFrame) -> list[int] | None:
         """Buckets holding the keys of ``rows`` (None when the table is not bucketed)."""
@@ -104,11 +130,12 @@ class AppendTable(_BatchFolders):
         if not self.keys:
             self._write(df, batch_id)
             return
+        self._settle()
         out = df.select(*[f.name for f in self.schema.fields]).withColumn("bucket", self.bucket_of())
         out.write.mode("overwrite").partitionBy("bucket").parquet(self.folder(batch_id))
 
 
-class SnapshotTable(_BatchFolders):
+class SnapshotTable(_Bucketed):
     """A keyed table upserted per batch, rewriting only the key buckets the batch touches.
 
     Rows are spread over ``buckets`` folders by a hash of the key. A batch
@@ -122,12 +149,7 @@ class SnapshotTable(_BatchFolders):
     prefix = "v"
 
     def __init__(self, path: str, schema: T.StructType, keys: list[str], buckets: int = 64):
-        super().__init__(path, schema)
-        self.keys = list(keys)
-        self.buckets = buckets
-
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        super().__init__(path, schema, keys, buckets)
 
     def touched(self, changes: DataFrame) -> list[int]:
         """Buckets holding the keys of ``changes`` (at most ``buckets`` values reach the driver)."""
@@ -159,5 +181,6 @@ class SnapshotTable(_BatchFolders):
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as the new content of the buckets they fall in."""
+        self._settle()
         out = rows.select(*[f.name for f in self.schema.fields]).withColumn("bucket", self.bucket_of())
         out.write.mode("overwrite").partitionBy("bucket").parquet(self.folder(batch_id))
