@@ -14,10 +14,10 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,30 +128,37 @@ def write_training_order(
     """
     spark = docs.sparkSession
     stored = new_workspace(spark, "sequences")
-    packed_sequences(id_and_text(docs, id_col, text_col), ranks, length).write.option("compression", "zstd").parquet(stored)
+    packed = packed_sequences(id_and_text(docs, id_col, text_col), ranks, length).write.option("compression", "zstd")
+    packed.option("parquet.compression.codec.zstd.level", "9").parquet(stored)
     sequences = spark.read.parquet(stored)
     counts = sorted(map(tuple, sequences.groupBy("part").count().collect()))
     total = sum(n for _, n in counts)
     starts = np.cumsum([0, *[n for _, n in counts]]).tolist()
     starts = spark.createDataFrame([(p, s) for (p, _), s in zip(counts, starts)], "part long, start long")
 
-    @F.pandas_udf("long")
-    def slot_of(index: pd.Series) -> pd.Series:
-        return pd.Series(permuted(index.to_numpy(), total, key))
-
-    placed = (
-        sequences.join(F.broadcast(starts), "part")
-        .withColumn("slot", slot_of(F.col("start") + F.col("place")))
-        .select((F.col("slot") / shard_sequences).cast("long").alias("shard"), "slot", "n_tokens", "doc_ids", "tokens")
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Finds the sequences' slots, and packs their tokens for the way to the shards."""
+        packer = zstandard.ZstdCompressor()
+        for batch in batches:
+            index, n_tokens, doc_ids, tokens = batch.columns
+            slot = permuted(index.to_numpy(), total, key)
+            packed = pa.array([packer.compress(t.as_buffer()) for t in tokens], pa.binary())
+            columns = [pa.array(slot // shard_sequences), pa.array(slot), n_tokens, doc_ids, packed]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "slot", "n_tokens", "doc_ids", "tokens"])
+
+    indexed = sequences.join(F.broadcast(starts), "part").select(
+        (F.col("start") + F.col("place")).alias("index"), "n_tokens", "doc_ids", "tokens"
     )
+    placed = indexed.mapInArrow(place, "shard long, slot long, n_tokens long, doc_ids array<long>, tokens binary")
     shards = max(1, -(-total // shard_sequences))
-    ordered = placed.repartitionByRange(shards, "shard").sortWithinPartitions("slot")
+    ordered = placed.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
     schema = "slot long, shard long, offset long, n_tokens long, doc_ids array<long>"
     stride = length * ID_TYPE.itemsize
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = pa.fs.FileSystem.from_uri(folder)
         store.create_dir(root)
+        unpacker = zstandard.ZstdDecompressor()
         current, out, draft = None, None, f"{root}/draft-{uuid.uuid4().hex}"
 
         def finish() -> None:
@@ -165,7 +172,7 @@ def write_training_order(
                 if number != current:
                     finish()
                     current, out = number, store.open_output_stream(draft)
-                out.write(data.as_buffer())
+                out.write(unpacker.decompress(data.as_buffer()))
             offset = slot.to_numpy() % shard_sequences * stride
             yield pa.RecordBatch.from_arrays([slot, shard, pa.array(offset), n_tokens, doc_ids], schema=arrow)
         finish()
