@@ -36,8 +36,9 @@ ID_TYPE = np.dtype("<u2")
 
 
 def rank_file(path: str | None = None) -> bytes:
-    """A byte-level BPE vocabulary of under 65,536 ids; by default the 50k one in the folder that TOKENIZER_DIR names."""
-    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
+    """A byte-level BPE vocabulary of under 65,536 ids; by default the one for many languages in the
+    folder that TOKENIZER_DIR names."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")).read_bytes()
 
 
 def tokenizer(ranks: bytes) -> tiktoken.Encoding:
