@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time: date, 'T', hours and minutes, optional seconds and
 # fraction, optional zone ('Z' or a signed offset).
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 # The same without a zone, seconds required: how producers write local times.
-ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
+_ZONE_SUFFIX = r"T.*(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 _NO_SECONDS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2})(?=$|Z|[+-])"
 
 ISO_OUT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"

@@ -193,13 +193,13 @@ def driver_earnings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ride_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ride with a driver, parsable pickup and duration, and the gap to the driver's next pickup.
+    """Each completed ride with a driver, parsable pickup and duration, and the gap to the driver's next pickup.
 
     Rides are ordered by pickup time, then ride_id; the neighbour lookup is
     split by pickup day, so a driver with a large share of all rides is not
     handled by one task.
     """
-    r = inputs.rides_table(spark, data_dir)
+    r = inputs.rides_table(spark, data_dir).where(_completed())
     pickup_at = local_text_to_instant(F.col("pickup_timestamp"))
     t = (r.select("driver_id", "ride_id", "duration_minutes", pickup_at.alias("pickup_at"))
          .where(F.col("driver_id").isNotNull() & F.col("pickup_at").isNotNull() & F.col("duration_minutes").isNotNull())
@@ -210,15 +210,17 @@ def _ride_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gap_summary(gaps: DataFrame, *keys) -> DataFrame:
+    idle = F.when(F.col("_gap") >= 0, F.col("_gap"))
     return gaps.groupBy(*keys).agg(F.count(F.lit(1)).alias("rides"), F.count("_gap").alias("gaps"),
-                                   F.avg("_gap").alias("avg_gap_minutes"), F.max("_gap").alias("max_gap_minutes"),
+                                   F.avg(idle).alias("avg_gap_minutes"), F.max(idle).alias("max_gap_minutes"),
                                    F.count_if(F.col("_gap") < 0).alias("overlaps"))
 
 
 def driver_shift_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per driver: idle time between a ride's dropoff and the driver's next pickup.
+    """Per driver: idle time between a completed ride's dropoff and the pickup of the driver's next one.
 
-    ``overlaps`` counts next pickups before the dropoff (a double-booked driver).
+    ``overlaps`` counts next pickups before the dropoff (a double-booked driver); they are no idle time, so the
+    average and the longest gap leave them out.
     """
     return _gap_summary(_ride_gaps(spark, data_dir), "driver_id")
 
@@ -235,7 +237,8 @@ def driver_utilization_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     Rides need a driver and a parsable pickup time. ``busy_minutes`` sums the
     duration of completed rides; ``span_minutes`` runs from the day's first
     pickup to its last dropoff; ``utilization`` is busy over span, NULL when
-    the span is not positive.
+    the span is not positive. Overlapping rides each count in full, so a
+    double-booked driver may exceed 1.
     """
     r = inputs.rides_table(spark, data_dir)
     pickup_at = local_text_to_instant(F.col("pickup_timestamp"))

@@ -1,4 +1,5 @@
-SELECT driver_id, count(*) AS rides, count(gap) AS gaps, avg(gap) AS avg_gap_minutes, max(gap) AS max_gap_minutes,
+SELECT driver_id, count(*) AS rides, count(gap) AS gaps, avg(gap) FILTER (WHERE gap >= 0) AS avg_gap_minutes,
+  max(gap) FILTER (WHERE gap >= 0) AS max_gap_minutes,
   count(*) FILTER (WHERE gap < 0) AS overlaps
 FROM (
   SELECT driver_id,
@@ -7,6 +8,6 @@ FROM (
   FROM (SELECT driver_id, ride_id, duration_minutes,
           CASE WHEN regexp_full_match(pickup_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
                THEN TRY_CAST(pickup_timestamp AS TIMESTAMP) END AS pickup_at
-        FROM rides)
+        FROM rides WHERE ride_status_id = 1)
   WHERE driver_id IS NOT NULL AND pickup_at IS NOT NULL AND duration_minutes IS NOT NULL)
 GROUP BY 1

@@ -44,3 +44,10 @@ def test_text_functions(spark):
 def test_cancellation_code(spark):
     df = spark.createDataFrame([(True, 2), (True, None), (False, 1), (None, 3)], "c boolean, r long")
     assert [r[0] for r in df.select(cancellation_code(F.col("c"), F.col("r"))).collect()] == [2, None, 4, 4]
+
+
+def test_event_times_with_short_offsets_and_trailing_newlines(spark):
+    texts = ["2026-04-03T08:15:02+02", "2026-04-03T08:15:02Z\n", "2026-04-03T08:15:02\n", "2026-04-03T08:15:02"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = rows.orderBy("i").select(to_event_time(F.col("t")).cast("string").alias("at")).collect()
+    assert [r["at"] for r in got] == ["2026-04-03 06:15:02", None, None, "2026-04-03 08:15:02"]
