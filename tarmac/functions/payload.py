@@ -13,19 +13,19 @@ def decode_payload(value: Column) -> Column:
 
 
 def parse_json_object(text: Column, schema: T.StructType) -> Column:
-    """Parse one JSON object against ``schema``, permissively.
+    """Parse one JSON object against ``schema``; NULL when the text is anything else.
 
     Unknown fields are ignored, a field whose value does not convert to its
-    type is NULL and the others are kept; text that is not a JSON object gives
-    a struct of NULLs. Text stays byte for byte.
-    """
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
-
+    type is NULL and the others are kept. Text stays byte for byte.
 
-def raw_fields(text: Column, names: list[str]) -> Column:
-    """Each named field as its raw JSON text, NULL when absent or JSON null."""
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    Spark's parser stops after the first value, so the text is put inside an
+    outer object whose last field is read only if the text is one whole value.
+    """
+    outer = T.StructType([T.StructField("object", schema), T.StructField("whole", T.BooleanType())])
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit('{"object":'), text, F.lit(',"whole":true}')), outer, strict)
+    # the lambda's variable stands for the parsed value, so that the text is parsed once
+    return F.transform(F.array(parsed), lambda p: F.when(p["whole"], p["object"]))[0]
 
 
 def object_keys(text: Column) -> Column:

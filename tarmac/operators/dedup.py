@@ -14,11 +14,12 @@ from tarmac.operators.order import sort_key
 
 
 def _pick(df: DataFrame, keys: list[str], order_by: list[str | Column], nulls_last: bool, agg) -> DataFrame:
-    others = [c for c in df.columns if c not in keys]
-    fields = sort_key(list(order_by) + [F.col(c) for c in others], nulls_last)
-    picked = df.groupBy(*keys).agg(agg(F.struct(*fields)).alias("_pick"))
-    first_other = len(order_by)
-    values = {c: F.col(f"_pick._v{first_other + j}").alias(c) for j, c in enumerate(others)}
+    # a column named in the ordering is read back from there; keys are equal in all rows compared
+    ordered = [c for c in order_by if not (isinstance(c, str) and c in keys)]
+    named = [c for c in ordered if isinstance(c, str)]
+    ordered += [c for c in df.columns if c not in keys and c not in named]
+    picked = df.groupBy(*keys).agg(agg(F.struct(*sort_key(ordered, nulls_last))).alias("_pick"))
+    values = {c: F.col(f"_pick._v{i}").alias(c) for i, c in enumerate(ordered) if isinstance(c, str)}
     return picked.select(*[F.col(c) if c in keys else values[c] for c in df.columns])
 
 

@@ -89,7 +89,7 @@ def message_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     per = (m.groupBy("value").agg(F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("first_sent"),
                                   F.max("timestamp").alias("last_sent"))
            .where(F.col("copies") >= 2))
-    ride_id = parse_json_object(decode_payload(F.col("value")), DELIVERED_SCHEMA)["ride_id"]
+    ride_id = parse_json_object(decode_payload(F.col("value")), T.StructType([DELIVERED_SCHEMA["ride_id"]]))["ride_id"]
     return per.select("value", ride_id.alias("ride_id"), "copies", "first_sent", "last_sent")
 
 
@@ -145,8 +145,9 @@ def topic_offset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per send day: how late messages arrive relative to their booking time."""
     m = inputs.messages(spark, data_dir)
-    booked = to_event_time(parse_json_object(decode_payload(F.col("value")), DELIVERED_SCHEMA)["booking_timestamp"])
-    t = m.select(F.to_date("timestamp").alias("send_date"), booked.alias("_b"), "timestamp")
+    ride = parse_json_object(decode_payload(F.col("value")), T.StructType([DELIVERED_SCHEMA["booking_timestamp"]]))
+    t = m.select("timestamp", ride["booking_timestamp"].alias("_text"))
+    t = t.select(F.to_date("timestamp").alias("send_date"), to_event_time(F.col("_text")).alias("_b"), "timestamp")
     late = F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("_b"))
     t = t.withColumn("_late", late)
     sec = 1_000_000
@@ -181,13 +182,14 @@ def quarantine_reason(rides_raw: DataFrame) -> DataFrame:
         F.from_json(text, T.MapType(T.StringType(), T.StringType())).alias("_raw"))
     typed = F.col("_typed").withField("booking_timestamp", to_event_time(F.col("_typed.booking_timestamp")))
     with_keys = parsed.select(
-        "partition", "offset", "rides", "_no_value", "_utf8", "_keys", F.col("_typed.ride_id").alias("_ride_id"),
+        "partition", "offset", "rides", "_no_value", "_utf8", "_keys", F.col("_typed").isNotNull().alias("_object"),
+        F.col("_typed.ride_id").alias("_ride_id"),
         F.json_object_keys(F.to_json(typed)).alias("_converted"),
         F.map_keys(F.map_filter(F.col("_raw"), lambda k, v: v.isNotNull())).alias("_filled"))
     filled = F.array_intersect(F.col("_filled"), names)
     keys = F.col("_keys")
     reason = (F.when(F.col("_no_value"), F.lit("null_value"))
-              .when(~F.col("_utf8") | keys.isNull(), F.lit("not_json"))
+              .when(~F.col("_utf8") | ~F.col("_object"), F.lit("not_json"))
               .when(F.col("_ride_id").isNull() | (F.trim(F.col("_ride_id")) == ""), F.lit("no_ride_id"))
               .when(F.size(F.array_except(filled, F.coalesce(F.col("_converted"), F.array()))) > 0, F.lit("bad_field"))
               .when(F.size(F.array_except(names, keys)) > 0, F.lit("missing_field")))

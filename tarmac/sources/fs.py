@@ -45,7 +45,7 @@ def list_files_recursive(path: str) -> list[tuple[str, int]]:
 
 
 def write_text(path: str, text: str) -> None:
-    """Write ``text`` to ``path`` (replacing it), through a temporary name and a rename."""
+    """Write ``text`` to ``path``, replacing it in one step, so that a crash leaves the old or the new text."""
     p, fs, jvm = _jvm_fs(path)
     tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
     out = fs.create(tmp, True)
@@ -53,9 +53,10 @@ def write_text(path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = jvm.java.lang.reflect.Array.newInstance(rename.OVERWRITE.getClass(), 1)
+    options[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(tmp, p, options)
 
 
 def read_text(path: str) -> str | None:

@@ -33,8 +33,7 @@ class FirstSeenWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
         spark = batch.sparkSession
-        candidates = gold.first_rows(batch, self.spec)
-        stored = self.table.read_before(spark, batch_id, self.table.touched(candidates))
+        stored = self.table.read_before(spark, batch_id, self.table.touched(batch))
         self.table.append(gold.new_first_rows(batch, stored, self.spec), batch_id)
         return self.table.read_batch(spark, batch_id)
 

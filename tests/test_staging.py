@@ -52,6 +52,27 @@ def test_unparsable_and_null_payloads_give_all_null_rows(spark):
     assert all(all(v is None for v in r) for r in rows)
 
 
+def test_text_around_or_beside_the_object_is_no_ride(spark):
+    from tarmac.plans.quality import quarantine_reason
+    ride = enc(RIDE)
+    # deliberately malformed payloads, made up for this test
+    odd = [ride.replace(b'"', b"'"), ride + b" sent", ride + ride, ride + b"," + ride, ride + b"]", ride + b"}",
+           ride[:-1], b"", b"null", b'"text"', b"7"]
+    messages = decode_messages(_messages(spark, [*odd, b" \n" + ride + b"\n "]))
+    *rows, padded = stage_messages(messages).collect()
+    assert all(v is None for r in rows for v in r) and len(rows) == len(odd)
+    assert padded.ride_id == "R-1"
+    reasons = [r.reason for r in quarantine_reason(messages).orderBy("offset").collect()]
+    assert reasons == ["not_json"] * len(odd) + [None]
+
+
+def test_text_naming_no_number_is_a_bad_field(spark):
+    from tarmac.plans.quality import quarantine_reason
+    messages = decode_messages(_messages(spark, [enc(dict(RIDE, total_fare=t)) for t in ("NaN", "Infinity", "-INF")]))
+    assert [(r.ride_id, r.total_fare) for r in stage_messages(messages).collect()] == [("R-1", None)] * 3
+    assert [r.reason for r in quarantine_reason(messages).collect()] == ["bad_field"] * 3
+
+
 def test_mistyped_missing_and_extra_fields(spark):
     odd = dict(RIDE, distance_miles="12.3 mi", duration_minutes="45", driver_rating="4,87", app_version="9.1",
                device={"os": "x"})
