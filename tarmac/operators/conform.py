@@ -1,21 +1,10 @@
-"""Projection to a fixed set of columns, and unions of conformed sources."""
+"""Projection to some columns, and unions of sources with the same columns."""
 
 from __future__ import annotations
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns in its order, cast to its types.
-
-    Extra columns are dropped; a missing column is an error (Spark raises it
-    at analysis time, before any data is read).
-    """
-    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def flatten(df: DataFrame, column: str) -> DataFrame:
