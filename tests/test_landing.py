@@ -60,3 +60,11 @@ def test_inventory_lists_hidden_files_without_reading(spark, scratch):
     got = {r.file_name: r.size_bytes for r in landing.list_landing(spark, land).collect()}
     assert got == {"bulk_rides-1.json": os.path.getsize(os.path.join(land, "bulk_rides-1.json")),
                    ".hidden": 3, "_SUCCESS": 0}
+
+
+def test_small_files_are_replaced_whole(spark, scratch):
+    from tarmac.sources import fs
+    for text in ("first", "second"):
+        fs.write_text(f"{scratch}/pointer", text)
+        assert fs.read_text(f"{scratch}/pointer") == text
+    assert [name for name, _ in fs.list_files_recursive(scratch)] == ["pointer"]
