@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 
-def flatten(df: DataFrame, column: str) -> DataFrame:
-    """Lift a struct column's fields to the top level, dropping everything else."""
-    return df.select(f"{column}.*")
+def flatten(df: DataFrame, column: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lift a struct column's fields to the top level, dropping everything else but the columns ``keep``."""
+    return df.select(f"{column}.*", *keep)
 
 
 def union_sources(*dfs: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def silver_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def staged_table(spark: SparkSession, data_dir: str, with_flow: bool = False) -> DataFrame:
-    """Stored staged rides of both flows, every row (``flow`` tells which, when asked)."""
+    """Stored staged rides of both flows, every row; when asked, with the columns ``flow`` and ``sent_at``."""
     df = spark.read.parquet(f"{silver_root(spark, data_dir)}/stg_rides")
     return df if with_flow else df.select(*RIDE_COLUMNS)
 

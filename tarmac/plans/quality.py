@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,6 +161,41 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.expr(f"_late div {sec}")).alias("max_lateness_seconds"))
 
 
+def late_ride_backfill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per booking day, the rides that its first report missed (see ``late_rides``), to decide how long to reprocess."""
+    return late_rides(inputs.rides_table(spark, data_dir), inputs.staged_table(spark, data_dir, with_flow=True))
+
+
+def late_rides(rides: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Rides per booking day, and those that arrived after the day was first reported, at the next midnight (UTC).
+
+    ``rides`` has one row per ride, ``deliveries`` every staged row with its ``flow`` and ``sent_at``. A ride arrives
+    with its first message; bulk rides have no known arrival and count as on time. ``days_to_99_percent`` is the
+    number of days after the first report that a report needs to hold 99% of the day's rides.
+    """
+    arrivals = deliveries.where(F.col("ride_id").isNotNull()).groupBy("ride_id").agg(
+        F.min("sent_at").alias("_arrived"), F.bool_or(F.col("flow") == BULK_FLOW).alias("_bulk"))
+    r = (rides.where(F.col("ride_id").isNotNull() & F.col("booking_timestamp").isNotNull())
+         .select("ride_id", "total_fare", F.to_date("booking_timestamp").alias("booking_date"))
+         .join(arrivals, "ride_id", "left"))
+    reported = F.date_add("booking_date", 1).cast("timestamp")
+    late = ~F.col("_bulk") & (F.col("_arrived") >= reported)
+    days = F.when(late, F.timestamp_diff("DAY", reported, F.col("_arrived")) + 1).otherwise(0)
+    # one row per day and delay: the running share below never sees single rides
+    per_delay = r.withColumn("_days", days.cast("int")).groupBy("booking_date", "_days").agg(
+        F.count(F.lit(1)).alias("_rides"), F.sum("total_fare").alias("_fares"), F.max("_arrived").alias("_last"))
+    day = Window.partitionBy("booking_date")
+    arrived = F.sum("_rides").over(day.orderBy("_days"))
+    enough = arrived * 100 >= F.sum("_rides").over(day) * 99
+    is_late = F.col("_days") > 0
+    return per_delay.withColumn("_enough", enough).groupBy("booking_date").agg(
+        F.sum("_rides").alias("rides"),
+        F.coalesce(F.sum(F.when(is_late, F.col("_rides"))), F.lit(0)).cast("long").alias("late_rides"),
+        F.sum(F.when(is_late, F.col("_fares"))).alias("late_fares"),
+        F.max(F.when(is_late, F.col("_last"))).alias("last_arrival"),
+        F.min(F.when(F.col("_enough"), F.col("_days"))).alias("days_to_99_percent"))
+
+
 QUARANTINE_REASONS = ["null_value", "not_json", "no_ride_id", "bad_field", "missing_field"]
 
 

@@ -28,7 +28,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
                            decode_payload(F.col("value")).alias("rides"))
 
 
-def _to_staged(df: DataFrame) -> DataFrame:
+def _to_staged(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     cols = []
     for name, dtype in RIDE_FIELDS:
         c = F.col(name)
@@ -39,16 +39,17 @@ def _to_staged(df: DataFrame) -> DataFrame:
             cols.append(c.try_cast("double").try_cast("long").alias(name))
         else:
             cols.append(c.try_cast(dtype).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
-def stage_messages(rides_raw: DataFrame) -> DataFrame:
+def stage_messages(rides_raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stream flow: each message's JSON object read against the 43 ride fields.
 
-    ``rides_raw`` needs the ``rides`` text column (see ``decode_messages``).
+    ``rides_raw`` needs the ``rides`` text column (see ``decode_messages``);
+    its columns ``keep`` follow the ride's.
     """
-    parsed = rides_raw.select(parse_json_object(F.col("rides"), DELIVERED_SCHEMA).alias("_r"))
-    return _to_staged(flatten(parsed, "_r"))
+    parsed = rides_raw.select(parse_json_object(F.col("rides"), DELIVERED_SCHEMA).alias("_r"), *keep)
+    return _to_staged(flatten(parsed, "_r", keep), keep)
 
 
 def stage_bulk(bulk: DataFrame) -> DataFrame:
@@ -59,11 +60,12 @@ def stage_bulk(bulk: DataFrame) -> DataFrame:
 def staged_rides(messages: DataFrame, bulk: DataFrame, with_flow: bool = False) -> DataFrame:
     """Both flows, UNION ALL by name. ``messages`` is the raw topic envelope.
 
-    With ``with_flow`` a ``flow`` column tells which flow delivered each row.
+    With ``with_flow`` two more columns tell which ``flow`` delivered each row
+    and when its message was sent (``sent_at``, NULL for bulk rides).
     """
-    stream = stage_messages(decode_messages(messages))
-    batch = stage_bulk(bulk)
-    if with_flow:
-        stream = stream.withColumn("flow", F.lit(MESSAGE_FLOW))
-        batch = batch.withColumn("flow", F.lit(BULK_FLOW))
+    if not with_flow:
+        return union_sources(stage_messages(decode_messages(messages)), stage_bulk(bulk))
+    stream = stage_messages(decode_messages(messages), ("timestamp",)).withColumnRenamed("timestamp", "sent_at")
+    stream = stream.withColumn("flow", F.lit(MESSAGE_FLOW))
+    batch = stage_bulk(bulk).withColumns({"sent_at": F.lit(None).cast("timestamp"), "flow": F.lit(BULK_FLOW)})
     return union_sources(stream, batch)
