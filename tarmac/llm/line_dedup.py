@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tarmac.llm.texts import checkpointed, documents, map_texts
+from tarmac.llm.texts import documents, map_texts
+from tarmac.session import checkpointed
 
 SPACES = " \t\n\v\f\r"
 MIN_CHARS = 20

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tarmac.llm.texts import checkpointed, documents
+from tarmac.llm.texts import documents
+from tarmac.session import checkpointed
 
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16

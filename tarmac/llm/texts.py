@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tarmac.session import shared_root
-
 SLICE_ROWS = 256
 
 
@@ -19,12 +17,6 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """``rows`` written to the shared checkpoint folder and read back, so that lost executors cost no recomputation."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the two columns an operator needs, so that other columns can't clash with its own."""
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tarmac.llm.texts import checkpointed, documents, id_and_text
-from tarmac.session import new_workspace
+from tarmac.llm.texts import documents, id_and_text
+from tarmac.session import checkpointed, new_workspace
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = 50256
