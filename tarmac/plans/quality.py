@@ -231,7 +231,10 @@ def quarantine_reason(rides_raw: DataFrame) -> DataFrame:
     return with_keys.select("partition", "offset", reason.alias("reason"), "rides")
 
 
-def quarantine_bad_messages_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that cannot be staged cleanly, with the first reason, in one batch."""
-    q = quarantine_reason(decode_messages(inputs.messages(spark, data_dir)))
-    return q.where(F.col("reason").isNotNull())
+def failed_messages(rides_raw: DataFrame) -> DataFrame:
+    """Only the messages that fail a check, with the first reason.
+
+    The reasons are unnested rather than filtered: Spark would move a filter below the parsing and parse once more for it.
+    """
+    reasons = F.array_compact(F.array("reason"))
+    return quarantine_reason(rides_raw).select("partition", "offset", F.explode(reasons).alias("reason"), "rides")

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tarmac.operators.spread import spread
 from tarmac.plans import inputs
-from tarmac.plans.quality import quarantine_reason
+from tarmac.plans.quality import failed_messages
 from tarmac.plans.staging import decode_messages, stage_messages
 from tarmac.schema import RIDE_COLUMNS, RIDE_FIELDS
 
@@ -40,7 +40,7 @@ def repair_rides(rides_raw: DataFrame) -> DataFrame:
     Only values that arrived as text are read anew. ``repaired_fields`` names these; the fields in
     ``unrepaired_fields`` hold something else, such as 'pending', and stay NULL.
     """
-    bad = quarantine_reason(rides_raw).where("reason = 'bad_field'")
+    bad = failed_messages(rides_raw).where("reason = 'bad_field'")
     bad = bad.withColumns({"_sent": F.from_json("rides", T.MapType(T.StringType(), T.StringType())),
                            "_json": F.try_parse_json("rides")})
     staged = stage_messages(bad, ("partition", "offset", "_sent", "_json"))

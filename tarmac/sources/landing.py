@@ -14,6 +14,7 @@ nullable columns, and fails on a field whose type changed.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,19 +139,18 @@ def read_bronze(spark: SparkSession, layout: BronzeLayout, dataset: str) -> Data
 
 
 def ingest_dataset(spark: SparkSession, landing_dir: str, dataset: str, layout: BronzeLayout,
-                   timeout_s: float | None = None) -> int:
-    """Append the dataset's newly landed files to its bronze table; returns rows appended."""
+                   timeout_s: float | None = None,
+                   change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
+    """Append the dataset's newly landed files, after ``change``, to its bronze table; returns the rows taken."""
     schema = resolve_schema(spark, landing_dir, dataset, layout.schema(dataset))
     if schema is None:
         return 0
-    before_df = read_bronze(spark, layout, dataset)
-    before = before_df.count() if before_df is not None else 0
-    stream = read_json_stream(spark, landing_dir, dataset, schema)
+    stream = change(read_json_stream(spark, landing_dir, dataset, schema))
     query = (stream.writeStream.format("parquet").option("checkpointLocation", layout.checkpoint(dataset))
              .queryName(f"bronze_{dataset}").trigger(availableNow=True).start(layout.table(dataset)))
     run_available(query, timeout_s)
-    after_df = read_bronze(spark, layout, dataset)
-    return (after_df.count() if after_df is not None else 0) - before
+    # all new files form one batch, whose progress states its rows
+    return sum(batch.numInputRows for batch in query.recentProgress)
 
 
 MANIFEST_REPORT = T.StructType([T.StructField("dataset", T.StringType(), False),

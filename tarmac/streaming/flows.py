@@ -18,11 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.operators.conform import union_sources
 from tarmac.plans.obt import build_obt
-from tarmac.plans.quality import quarantine_reason
+from tarmac.plans.quality import failed_messages
 from tarmac.plans.staging import decode_messages, stage_bulk, stage_messages
 from tarmac.schema import RIDES_RAW_SCHEMA, STAGED_SCHEMA
 from tarmac.sources.messages import MessageSource, read_messages
 from tarmac.sources.tables import read_table, read_table_stream
+from tarmac.streaming.erasure import blank_messages, blank_rides
 from tarmac.streaming.gold import OBT_SCHEMA
 
 # The silver watermark: bookings more than this behind the latest are late.
@@ -54,9 +55,13 @@ def _batch_sink(df: DataFrame, step: Callable[[DataFrame, int], None], checkpoin
             .queryName(name).trigger(availableNow=True).start())
 
 
-def ingest_messages(spark: SparkSession, source: MessageSource, layout: Layout) -> StreamingQuery:
-    """Bronze ``rides_raw``: every message, the envelope unchanged plus the decoded payload."""
-    df = decode_messages(read_messages(spark, source))
+def ingest_messages(spark: SparkSession, source: MessageSource, layout: Layout,
+                    erased: DataFrame | None = None) -> StreamingQuery:
+    """Bronze ``rides_raw``: every message, the envelope unchanged plus the decoded payload.
+
+    Only payloads of ``erased`` passengers change (see ``tarmac.streaming.erasure``).
+    """
+    df = blank_messages(decode_messages(read_messages(spark, source)), erased)
     return _file_sink(df, layout.table("bronze", "rides_raw"), layout.checkpoint("rides_raw"), "rides_raw")
 
 
@@ -69,9 +74,8 @@ def quarantine_messages(spark: SparkSession, layout: Layout) -> StreamingQuery:
 
     It reads ``rides_raw`` on its own checkpoint, so staging still sees every message.
     """
-    q = quarantine_reason(rides_raw_stream(spark, layout)).where(F.col("reason").isNotNull())
-    return _file_sink(q, layout.table("bronze", "rides_quarantine"), layout.checkpoint("rides_quarantine"),
-                      "rides_quarantine")
+    return _file_sink(failed_messages(rides_raw_stream(spark, layout)), layout.table("bronze", "rides_quarantine"),
+                      layout.checkpoint("rides_quarantine"), "rides_quarantine")
 
 
 def stage_message_flow(spark: SparkSession, layout: Layout) -> StreamingQuery:
@@ -81,10 +85,11 @@ def stage_message_flow(spark: SparkSession, layout: Layout) -> StreamingQuery:
                       "stg_rides_stream")
 
 
-def stage_bulk_flow(spark: SparkSession, bulk_dir: str, bulk_table: str, layout: Layout) -> StreamingQuery:
-    """Silver ``stg_rides``, bulk flow: bronze bulk rows cast to the staged types."""
+def stage_bulk_flow(spark: SparkSession, bulk_dir: str, bulk_table: str, layout: Layout,
+                    erased: DataFrame | None = None) -> StreamingQuery:
+    """Silver ``stg_rides``, bulk flow: bronze bulk rows cast to the staged types, without ``erased`` passengers' data."""
     schema = read_table(spark, bulk_dir, bulk_table).schema
-    df = stage_bulk(read_table_stream(spark, bulk_dir, bulk_table, schema))
+    df = stage_bulk(blank_rides(read_table_stream(spark, bulk_dir, bulk_table, schema), erased))
     return _file_sink(df, layout.table("silver", "stg_rides/bulk"), layout.checkpoint("stg_rides_bulk"),
                       "stg_rides_bulk")
 
@@ -114,22 +119,20 @@ def obt_stream(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def foreach_batch_flow(df: DataFrame, steps: list[Callable[[DataFrame, int], object]], layout: Layout,
                        name: str, parallel_steps: int = 4) -> StreamingQuery:
-    """One query feeding several tables: each micro-batch is persisted once and handed to every step.
-
-    The steps write independent tables from the same persisted batch, so they
-    run as concurrent Spark jobs (up to ``parallel_steps``); the batch counts
-    as done only when every step committed, and a failed step fails the batch,
-    which the query then retries under the same batch id.
+    """One query feeding several tables: each micro-batch is handed to every step.
+
+    A batch is a set of stored files, and a first load's batch is the whole
+    table: it is not cached, each step reads only its own columns from the
+    files. The steps write independent tables, so they run as concurrent Spark
+    jobs (up to ``parallel_steps``); the batch counts as done only when every
+    step committed, and a failed step fails the batch, which the query then
+    retries under the same batch id.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            with ThreadPoolExecutor(max_workers=max(1, min(parallel_steps, len(steps)))) as pool:
-                for f in [pool.submit(step, batch, batch_id) for step in steps]:
-                    f.result()
-        finally:
-            batch.unpersist()
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel_steps, len(steps)))) as pool:
+            for f in [pool.submit(step, batch, batch_id) for step in steps]:
+                f.result()
 
     return _batch_sink(df, run, layout.checkpoint(name), name)
 

@@ -78,12 +78,12 @@ class DriverLatestWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         accepted = gold.driver_changes(batch)
-        known = self.pairs.read_before(spark, batch_id)
-        fresh = gold.driver_ride_pairs(accepted).join(known, ["driver_id", "ride_id"], "left_anti")
-        self.pairs.append(fresh, batch_id)
         touched = self.table.touched(accepted)
         if not touched:
             return
+        known = self.pairs.read_before(spark, batch_id, self.pairs.touched(accepted))
+        fresh = gold.driver_ride_pairs(accepted).join(known, ["driver_id", "ride_id"], "left_anti")
+        self.pairs.append(fresh, batch_id)
         stored = self.table.read_before(spark, batch_id, touched)
         drivers = accepted.select("driver_id").distinct()
         all_pairs = known.unionByName(self.pairs.read_batch(spark, batch_id)).join(drivers, "driver_id", "left_semi")
@@ -99,12 +99,12 @@ class ContactHistoryWriter:
         spark = batch.sparkSession
         accepted, _ = gold.passenger_changes(batch)
         touched = self.table.touched(accepted)
-        log = self.log.read_before(spark, batch_id)
+        if not touched:
+            return
+        log = self.log.read_before(spark, batch_id, self.log.touched(accepted))
         stored = self.table.read_before(spark, batch_id, touched)
-        merged = gold.merge_contact_history(stored, log, accepted)
         self.log.append(accepted.select(*gold.CONTACT_CHANGE_COLUMNS), batch_id)
-        if touched:
-            self.table.replace(merged, batch_id)
+        self.table.replace(gold.merge_contact_history(stored, log, accepted), batch_id)
 
 
 @dataclass

@@ -9,7 +9,8 @@ leaves the old one untouched.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,10 @@ from tarmac.plans import gold as G
 from tarmac.schema import LOOKUP_TABLES, RIDE_COLUMNS, RIDES_RAW_SCHEMA, STAGED_SCHEMA
 from tarmac.session import pin_utc
 from tarmac.sources import fs
-from tarmac.sources.landing import BronzeLayout, ingest_dataset
+from tarmac.sources.landing import BronzeLayout, ingest_dataset, read_bronze
 from tarmac.sources.messages import MessageSource
 from tarmac.sources.tables import read_table
-from tarmac.streaming import flows
+from tarmac.streaming import erasure, flows
 from tarmac.streaming import gold as W
 from tarmac.streaming.runner import run_available
 from tarmac.streaming.store import AppendTable, SnapshotTable
@@ -65,10 +66,11 @@ class Tables:
                                               ["passenger_id"], n)
         self.passenger_rejects = AppendTable(L.table("silver", "passenger_latest_rejects"), W.REJECTS_SCHEMA)
         self.driver_latest = SnapshotTable(L.table("silver", "driver_latest"), W.DRIVER_LATEST_SCHEMA, ["driver_id"], n)
-        self.driver_pairs = AppendTable(L.table("silver", "driver_latest_rides"), W.DRIVER_PAIRS_SCHEMA)
+        self.driver_pairs = AppendTable(L.table("silver", "driver_latest_rides"), W.DRIVER_PAIRS_SCHEMA, ["driver_id"], n)
         self.contact_history = SnapshotTable(L.table("silver", "passenger_contact_history"), W.CONTACT_SCHEMA,
                                              ["passenger_id"], n)
-        self.contact_log = AppendTable(L.table("silver", "passenger_contact_changes"), W.CONTACT_LOG_SCHEMA)
+        self.contact_log = AppendTable(L.table("silver", "passenger_contact_changes"), W.CONTACT_LOG_SCHEMA,
+                                       ["passenger_id"], n)
         self.dims = {spec.name: AppendTable(L.table("gold", spec.name), W.first_seen_schema(spec), list(spec.keys), n)
                      for spec in G.DIMENSIONS}
         self.fact = AppendTable(L.table("gold", "fact"), W.first_seen_schema(G.FACT_RIDES), list(G.FACT_KEYS), n)
@@ -121,6 +123,7 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig) -> PipelineRun:
     layout = flows.Layout(_generation_root(config.warehouse.rstrip("/"), config.full_refresh))
     tables = Tables(layout, config.buckets)
     t = config.timeout_s
+    erased = erasure.requests(spark, config.warehouse)
     bronze = f"{layout.root}/bronze"
     bulk_dir, bulk_table, lookups_dir = config.bulk_dir, config.bulk_table, config.lookups_dir
     if config.landing_dir:
@@ -128,12 +131,13 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig) -> PipelineRun:
     if "bronze" in config.stages:
         if config.landing_dir:
             for dataset in config.landed_datasets:
-                ingest_dataset(spark, config.landing_dir, dataset, BronzeLayout(layout.root), t)
-        run_available(flows.ingest_messages(spark, config.messages, layout), t)
+                change = partial(erasure.blank_rides, erased=erased if dataset == "bulk_rides" else None)
+                ingest_dataset(spark, config.landing_dir, dataset, BronzeLayout(layout.root), t, change)
+        run_available(flows.ingest_messages(spark, config.messages, layout, erased), t)
         run_available(flows.quarantine_messages(spark, layout), t)
     if "silver" in config.stages:
         run_available(flows.stage_message_flow(spark, layout), t)
-        run_available(flows.stage_bulk_flow(spark, bulk_dir, bulk_table, layout), t)
+        run_available(flows.stage_bulk_flow(spark, bulk_dir, bulk_table, layout, erased), t)
         # lookups are read again on every run, after bronze has finished
         run_available(flows.obt_flow(spark, layout, _lookups(spark, lookups_dir)), t)
         first_seen = W.FirstSeenWriter(tables.first_seen, W.FIRST_SEEN_RIDES)
@@ -156,16 +160,30 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig) -> PipelineRun:
     return PipelineRun(config, layout, tables)
 
 
+def erase_passengers(spark: SparkSession, config: PipelineConfig, passenger_ids: DataFrame) -> PipelineRun:
+    """Erase these passengers' personal data from all layers, for good; their rides stay.
+
+    The tables are rebuilt as a new generation without the data. Files of earlier generations and the landed files
+    still hold it: delete them once nothing reads them any more.
+    """
+    erasure.add_requests(passenger_ids, config.warehouse)
+    return run_pipeline(spark, replace(config, full_refresh=True))
+
+
 def table_counts(spark: SparkSession, run: PipelineRun) -> DataFrame:
-    """One row per stored table with its row count, after the refresh."""
+    """One row per table of the three layers with its row count, after the refresh."""
     readers = {
         ("bronze", "rides_raw"): run.rides_raw(spark),
         ("silver", "stg_rides"): run.stg_rides(spark),
         ("silver", "silver_obt"): run.silver_obt(spark),
-        ("silver", "first_seen_rides"): run.tables.first_seen.read(spark),
         ("gold", "fact"): run.tables.fact.read(spark),
         ("gold", "dim_location"): run.tables.dim_location.read(spark),
     }
+    if run.config.landing_dir:
+        for name in run.config.landed_datasets:
+            landed = read_bronze(spark, BronzeLayout(run.layout.root), name)
+            if landed is not None:
+                readers[("bronze", name)] = landed
     for name, table in run.tables.dims.items():
         readers[("gold", name)] = table.read(spark)
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
