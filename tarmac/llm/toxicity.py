@@ -1,19 +1,24 @@
 """Toxicity scores from two language models, one of toxic and one of ordinary texts.
 
-Both are Kneser-Ney bigram models over stems and endings. What a class has hardly seen backs off to the class's own
-single units and then to continuation counts that both share, gathered from every document; so a rare expression says
-little about either class. A text's score follows from how much likelier, per unit, the toxic model finds it.
+Both are Kneser-Ney bigram models over stems and endings, with every unit and pair that the labelled texts hold. What a
+class has hardly seen backs off to the class's own single units and then to continuation counts that both share,
+gathered from every document; so a rare expression says a little about a class, and a frequent one much. A text's score
+follows from how much likelier the toxic model finds its most telling units, so a long text can't hide an insult.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from xxhash import xxh3_64_intdigest
 
 from tarmac.llm.labels import fold, labelled_texts
 from tarmac.llm.texts import documents, id_and_text, map_texts
@@ -21,116 +26,197 @@ from tarmac.llm.texts import documents, id_and_text, map_texts
 GAP = re.compile(r"\W+")
 #: A word's stem, marked by the space before it, and its endings: inflected and compound words then share their stem.
 UNIT = re.compile(r" ?\w{1,5}")
-#: Units with an entry of their own; all others share entry 0. It bounds the table of pairs to 4 MB.
-VOCABULARY = 1024
-MIN_DEVIATIONS = 5
+#: Stands before a text's first unit.
+START = 0
 DISCOUNT = 0.75
+#: So many occurrences of its first unit a pair's own counts must outweigh; else pairs seen once decide a text.
+PAIR_STRENGTH = 10_000
+#: Part of a unit's probability that is the same for all units; it keeps chance differences between rare ones small.
+EVEN_SHARE = 0.5
+TELLING_UNITS = 5
 TRAINING_ROWS_PER_CLASS = 20_000
+#: One in so many labelled texts tells how a score turns into a probability.
+CALIBRATION_FOLDS = 4
 THRESHOLD = 0.7
 FOLDS, HELD_OUT_FOLD = 3, 1
+CACHED_UNITS = 1 << 18
+COUNTED_AT_ONCE = 1 << 20
 
 
-def units_of(text: str | None) -> list[str]:
-    return UNIT.findall(GAP.sub(" ", " " + (text or "").lower()))
+class Hashes(dict):
+    """A positive 64-bit hash of every unit; forgets all when it gets large."""
 
+    def __missing__(self, unit: str) -> int:
+        if len(self) >= CACHED_UNITS:
+            self.clear()
+        self[unit] = value = (xxh3_64_intdigest(unit) >> 1) | 1
+        return value
 
-def choose_units(sample: DataFrame, size: int = VOCABULARY) -> dict[str, int]:
-    """Up to ``size`` - 1 units whose share of texts differs clearly between the classes, numbered from 1.
 
-    ``sample`` has text and label. Clearly means by at least ``MIN_DEVIATIONS`` standard errors. All other units share
-    entry 0, so that chance differences between rare ones don't count.
-    """
-    units = map_texts(sample, "units array<string>", lambda: lambda text: (list(set(units_of(text))),))
-    units = units.select("label", F.explode("units").alias("unit"))
-    totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    share = {c: F.sum((F.col("label") == c).cast("int")) / totals.get(c, 1) for c in (0, 1)}
-    overall = F.count("*") / max(1, sum(totals.values()))
-    error = F.sqrt(overall * (1.0 - overall) * sum(1 / n for n in totals.values())) + 1e-9
-    gaps = units.groupBy("unit").agg((F.abs(share[1] - share[0]) / error).alias("gap"))
-    chosen = gaps.where(F.col("gap") >= MIN_DEVIATIONS).orderBy(F.desc("gap"), "unit").limit(size - 1)
-    return {r.unit: i for i, r in enumerate(chosen.collect(), 1)}
+def unit_hashes(text: str | None, hashes: Hashes) -> np.ndarray:
+    units = UNIT.findall(GAP.sub(" ", " " + (text or "").lower()))
+    return np.fromiter(map(hashes.__getitem__, units), np.int64, len(units))
 
 
-def pair_ids(text: str | None, numbers: dict[str, int]) -> np.ndarray:
-    """Each pair of neighbouring units as one number; the first unit is paired with entry 0."""
-    units = units_of(text)
-    ids = np.fromiter((numbers.get(u, 0) for u in units), np.int64, len(units))
-    return np.append([0], ids[:-1]) * VOCABULARY + ids if len(ids) else ids
+def after(units: np.ndarray) -> np.ndarray:
+    """What stands before each of a text's units."""
+    return np.append([START], units[:-1])[: len(units)]
 
 
-def count_pairs(texts: DataFrame, numbers: dict[str, int]) -> np.ndarray:
-    """How often each unit (column) follows each other one (row), over all of ``texts`` (one column).
+def pair_hashes(before: np.ndarray, unit: np.ndarray) -> np.ndarray:
+    mixed = before.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed ^ mixed >> np.uint64(32)) + unit.astype(np.uint64)
 
-    Every task sends a row of counts for each unit it met; the rows of a unit are added up before they are collected.
-    """
 
-    def rows_of(table: np.ndarray) -> pa.RecordBatch:
-        used = np.flatnonzero(table.any(axis=1))
-        return pa.RecordBatch.from_pydict({"unit": used, "n": pa.array([table[i].tobytes() for i in used], pa.binary())})
+def map_pairs(texts: DataFrame, columns: str, arrange: Callable[..., tuple]) -> DataFrame:
+    """The pairs of neighbouring units in ``texts`` (one column). ``arrange`` makes the ``columns`` (a DDL string) from
+    arrays of the first units, the second ones and how often they meet; a pair can come several times."""
+    names = T.StructType.fromDDL(columns).names
+
+    def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        before, unit = map(np.concatenate, zip(*parts))
+        _, first, n = np.unique(pair_hashes(before, unit), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in arrange(before[first], unit[first], n)], names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(VOCABULARY**2, np.int64)
+        hashes, parts, size = Hashes(), [], 0
         for batch in batches:
             for text in batch.column(0):
-                np.add.at(table, pair_ids(text.as_py(), numbers), 1)
-        yield rows_of(table.reshape(VOCABULARY, VOCABULARY))
+                units = unit_hashes(text.as_py(), hashes)
+                parts.append((after(units), units))
+                size += len(units)
+                if size >= COUNTED_AT_ONCE:
+                    yield counted(parts)
+                    parts, size = [], 0
+        if size:
+            yield counted(parts)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((VOCABULARY, VOCABULARY), np.int64)
-        for batch in batches:
-            for unit, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                table[unit] += np.frombuffer(n, np.int64)
-        yield rows_of(table)
+    return texts.mapInArrow(count, columns)
 
-    schema, total = "unit long, n binary", np.zeros((VOCABULARY, VOCABULARY), np.int64)
-    for row in texts.mapInArrow(count, schema).repartition("unit").mapInArrow(add, schema).collect():
-        total[row.unit] = np.frombuffer(row.n, np.int64)
-    return total
 
+def continuations(docs: DataFrame, units: np.ndarray) -> np.ndarray:
+    """After how many different units each of ``units`` (sorted hashes) stands in ``docs``; the last figure is for all others.
 
-def class_model(pairs: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    """Log probabilities of each unit (column) after each unit (row), from a class's pair counts.
-
-    Pairs are discounted in favour of the class's own units, and those in favour of ``shared``, the probabilities
-    that continuation counts over all texts give.
+    A pair travels as one number: its second unit's place in ``units``, then as many bits of its hash as there is room for.
     """
+    known, room = docs.sparkSession.sparkContext.broadcast(units), 63 - len(units).bit_length()
+
+    def pack(before: np.ndarray, unit: np.ndarray, n: np.ndarray) -> tuple[np.ndarray]:
+        at, found = find(known.value, unit)
+        mixed = pair_hashes(before, unit) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - room)
+        return (np.where(found, at, len(known.value)) << room | mixed.astype(np.int64),)
+
+    pairs = map_pairs(docs.select("text"), "pair long", pack).distinct()
+    rows = pairs.groupBy(F.shiftright("pair", room).alias("at")).count().toArrow()
+    out = np.zeros(len(units) + 1)
+    out[rows["at"].to_numpy()] = rows["count"].to_numpy()
+    return out
 
-    def interpolated(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        total = counts.sum(-1, keepdims=True)
-        left_over = np.where(total > 0, DISCOUNT * np.count_nonzero(counts, axis=-1, keepdims=True) / np.maximum(total, 1), 1)
-        return np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1) + left_over * lower
 
-    return np.log(interpolated(pairs, interpolated(pairs.sum(0), shared)))
+@dataclass
+class Ratios:
+    """How much likelier (as a logarithm) the toxic model finds a unit after another one.
+
+    ``units`` and ``pairs`` are sorted hashes. A pair that neither class has seen gets its unit's ratio from ``alone``,
+    whose last entry is for unknown units; both classes back off by the same weight only if they know the unit before
+    equally well, which ``backoff`` makes up for.
+    """
+
+    units: np.ndarray
+    alone: np.ndarray
+    backoff: np.ndarray
+    pairs: np.ndarray
+    together: np.ndarray
+
+    def of(self, units: np.ndarray) -> np.ndarray:
+        before = after(units)
+        a, b = (np.where(known, at, len(self.units)) for at, known in (find(self.units, x) for x in (before, units)))
+        at, known = find(self.pairs, pair_hashes(before, units))
+        return np.where(known, self.together[at], self.backoff[a] + self.alone[b])
+
+
+#: For texts without labels: every pair is as likely in both classes.
+NOTHING_KNOWN = Ratios(np.zeros(1, np.int64), np.zeros(2), np.zeros(2), np.zeros(1, np.uint64), np.zeros(1))
+
+
+def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value stands in ``ordered``, and whether it does."""
+    at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return at, ordered[at] == values
+
+
+def fit_ratios(
+    units: np.ndarray, pairs: np.ndarray, before: np.ndarray, unit: np.ndarray, counts: list[np.ndarray], shared: np.ndarray
+) -> Ratios:
+    """``before`` and ``unit`` are places in ``units``, ``counts`` how often ordinary and toxic texts hold each pair, and
+    ``shared`` the continuation counts. Discounted counts are filled up with what the next simpler model says."""
+    size, spread = len(units) + 1, (shared + 1) / (shared + 1).sum()
+    ratios = Ratios(units, np.zeros(size), np.zeros(size), pairs, np.zeros(len(pairs), np.float32))
+    for n, sign in zip(counts, (-1, 1), strict=True):
+        single = np.bincount(unit, n, size)
+        total = max(single.sum(), 1)
+        left_over = 1 - np.maximum(single - DISCOUNT, 0).sum() / total
+        alone = (1 - EVEN_SHARE) * (np.maximum(single - DISCOUNT, 0) / total + left_over * spread) + EVEN_SHARE / size
+        seen, kinds = np.bincount(before, n, size), np.bincount(before, n > 0, size)
+        backoff = (PAIR_STRENGTH + DISCOUNT * kinds) / (PAIR_STRENGTH + seen)
+        together = np.maximum(n - DISCOUNT, 0) / (PAIR_STRENGTH + seen)[before]
+        together += backoff[before] * alone[unit]
+        ratios.alone += sign * np.log(alone)
+        ratios.backoff += sign * np.log(backoff)
+        ratios.together += (sign * np.log(together)).astype(np.float32)
+    return ratios
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_per_class: int = TRAINING_ROWS_PER_CLASS
-) -> tuple[dict[str, int], np.ndarray, tuple[float, float]]:
-    """(unit numbers, log-likelihood ratio of every pair, slope and offset that turn a text's mean into log odds).
+) -> tuple[Ratios, tuple[float, float]] | None:
+    """The models' ratios, and slope and offset that turn a text's figure into log odds; None without labelled words.
 
     The class models learn from up to ``rows_per_class`` labelled texts of either class, the shared counts from all.
+    Slope and offset come from texts that the models they are fitted with haven't seen.
     """
     sample = labelled_texts(docs, labels, label, rows_per_class)
-    numbers = choose_units(sample)
-
-    followed = np.count_nonzero(count_pairs(docs.select("text"), numbers), axis=0) + 1.0
-    shared = followed / followed.sum()
-    toxic, ordinary = (
-        class_model(count_pairs(sample.where(F.col("label") == c).select("text"), numbers), shared) for c in (1, 0)
-    )
-    ratios = (toxic - ordinary).astype(np.float32)
-    rows = mean_ratios(sample, numbers, ratios).select("label", "ratio").collect()
+    aside = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
+    groups = [(F.col("label") == c) & (aside if a else ~aside) for c in (0, 1) for a in (False, True)]
+    counted = [
+        map_pairs(sample.where(g).select("text"), "before long, unit long, n long", lambda *pairs: pairs).select(
+            "before", "unit", *[(F.col("n") if i == part else F.lit(0)).cast("int").alias(f"n{i}") for i in range(4)]
+        )
+        for part, g in enumerate(groups)
+    ]
+    totals = reduce(DataFrame.unionByName, counted).groupBy("before", "unit")
+    found = totals.agg(*[F.sum(f"n{i}").cast("int").alias(f"n{i}") for i in range(4)]).toArrow()
+    if not found.num_rows:
+        return None
+    before, unit, *n = (found[c].to_numpy() for c in found.column_names)
+    del found
+    units, pairs = np.union1d(np.unique(before), np.unique(unit)), pair_hashes(before, unit)
+    order = np.argsort(pairs)
+    before, unit = (np.searchsorted(units, x[order]).astype(np.int32) for x in (before, unit))
+    pairs, n = pairs[order], [x[order] for x in n]
+    shared = continuations(docs, units)
+
+    trial = fit_ratios(units, pairs, before, unit, [n[0], n[2]], shared)
+    tried = telling_ratios(sample.where(aside), trial).select("label", "ratio").collect()
     share = {r[0]: r[1] for r in labels.groupBy(F.col(label).cast("int")).count().collect()}
-    return numbers, ratios, log_odds(np.array([r.ratio for r in rows]), np.array([r.label for r in rows]), share)
+    odds = log_odds(np.array([r.ratio for r in tried]), np.array([r.label for r in tried]), share)
+    return fit_ratios(units, pairs, before, unit, [n[0] + n[1], n[2] + n[3]], shared), odds
 
 
-def mean_ratios(texts: DataFrame, numbers: dict[str, int], ratios: np.ndarray) -> DataFrame:
-    """``texts`` with the column text replaced by ``ratio``, the mean log-likelihood ratio per unit (0 without words)."""
-    model = texts.sparkSession.sparkContext.broadcast((numbers, ratios.ravel()))
+def telling_ratios(texts: DataFrame, ratios: Ratios) -> DataFrame:
+    """``texts`` with the column text replaced by ``ratio``, the mean of its highest log-likelihood ratios (0 without words)."""
+    model = texts.sparkSession.sparkContext.broadcast(ratios)
 
     def prepare():
-        known, table = model.value
-        return lambda text: (float(table[pairs].mean()) if len(pairs := pair_ids(text, known)) else 0.0,)
+        hashes, known = Hashes(), model.value
+
+        def ratio(text: str | None) -> tuple[float]:
+            found = known.of(unit_hashes(text, hashes))
+            if len(found) > TELLING_UNITS:
+                found = np.partition(found, -TELLING_UNITS)[-TELLING_UNITS:]
+            return (float(found.sum()) / TELLING_UNITS,)
+
+        return ratio
 
     return map_texts(texts, "ratio double", prepare)
 
@@ -162,9 +248,10 @@ def classify_toxicity(
     that tells nothing; without labels of both classes every text does. Repeated rows repeat; other columns are left out.
     """
     docs = id_and_text(docs, id_col, text_col)
-    numbers, ratios, (slope, offset) = fit_toxicity(docs, labels.where(fold("doc_id", FOLDS) != HELD_OUT_FOLD))
+    fitted = fit_toxicity(docs, labels.where(fold("doc_id", FOLDS) != HELD_OUT_FOLD))
+    ratios, (slope, offset) = fitted or (NOTHING_KNOWN, (0.0, 0.0))
     score = 1 / (1 + F.exp(-(F.col("ratio") * slope + offset)))
-    return mean_ratios(docs, numbers, ratios).select(
+    return telling_ratios(docs, ratios).select(
         "doc_id",
         F.coalesce(fold("doc_id", FOLDS) == HELD_OUT_FOLD, F.lit(False)).alias("held_out"),
         score.alias("score"),

@@ -142,6 +142,17 @@ def test_changed_numbers_and_names_are_caught_only_if_they_correspond(spark, ben
     assert {r.doc_id: (r.item_ids, r.changed) for r in found.collect()} == {1: ([1], False), 2: ([1], True)}
 
 
+def test_a_rare_word_of_toxic_texts_counts(spark):
+    """The texts are made up: "blorgface" stands in 18 of 300 toxic texts and in no ordinary one."""
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"{w:03d}x" for w in rng.integers(0, 300, 40)) for _ in range(600)]
+    rows = [(i, t + (" blorgface" if i < 18 else " grumbold" if i < 300 else "")) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, (600, "so blorgface it is"), (601, "so something it is")], "doc_id long, text string")
+    labels = docs.where("doc_id < 600").selectExpr("doc_id", "int(doc_id < 300) as toxic")
+    score = {r.doc_id: r.score for r in toxicity.classify_toxicity(docs, labels).where("doc_id >= 600").collect()}
+    assert score[600] > score[601]
+
+
 def test_sequences_come_back_in_training_order(docs, scratch):
     ranks, length = training_order.rank_file(), 32
     written = training_order.write_training_order(docs, scratch, ranks, length, 10).orderBy("slot").collect()
