@@ -23,6 +23,8 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+BLOCK_WORDS = 1000
+MAX_POOR_PERCENT = 30
 SAMPLE_ROWS = 2_000
 
 
@@ -58,6 +60,13 @@ class Measures:
         """Words inside windows of eight words that occur twice or more in the text, first occurrences included."""
         return repeated_words(self.words, WINDOW)
 
+    @cached_property
+    def poor_share(self) -> float:
+        """Share of blocks in which fewer than one word in 20 is new; a text's blocks are equally long, 1,000 words at most."""
+        n, blocks = len(self.words), max(1, -(-len(self.words) // BLOCK_WORDS))
+        ends = [n * i // blocks for i in range(blocks + 1)]
+        return sum(20 * len(set(self.words[a:b])) < b - a for a, b in zip(ends, ends[1:])) / blocks
+
     @cached_property
     def letters(self) -> int:
         return sum(map(str.isalpha, self.text))
@@ -88,7 +97,7 @@ RULES: dict[str, Callable[[Measures], bool]] = {
     "odd_word_length": lambda m: not 2 * len(m.words) <= m.word_chars <= 20 * len(m.words),
     "repeated_lines": lambda m: m.n_dup_lines > 3 and 10 * m.n_dup_lines > 3 * (m.data.count(b"\n") + 1),
     "few_letters": lambda m: 10 * m.letters < 6 * m.word_chars,
-    "few_distinct_words": lambda m: len(m.words) >= 100 and 20 * len(set(m.words[:1000])) < min(len(m.words), 1000),
+    "few_distinct_words": lambda m: len(m.words) >= 100 and 100 * m.poor_share > MAX_POOR_PERCENT,
     "shouting": lambda m: 2 * sum(map(str.isupper, m.text)) > m.letters,
 }
 

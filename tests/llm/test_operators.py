@@ -112,6 +112,14 @@ def test_repeated_passages_are_counted_with_their_first_occurrence():
     assert quality_rules.repeated_words([b"a"] * 9, 8) == 9 and quality_rules.repeated_words(words, 8) == 0
 
 
+def test_distinct_words_are_judged_over_the_whole_text():
+    rng = np.random.default_rng(1)
+    varied, poor = [f"word{i}" for i in range(1000)], [f"same{i}" for i in rng.integers(0, 9, 20_000)]
+    few = quality_rules.RULES["few_distinct_words"]
+    assert few(quality_rules.Measures(" ".join(varied + poor)))
+    assert not few(quality_rules.Measures(" ".join(poor[:1000] + varied * 9)))
+
+
 def test_close_fingerprints_are_linked_as_by_comparing_all(spark):
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 1 << 63, 20, np.uint64)
