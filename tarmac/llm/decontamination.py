@@ -1,8 +1,8 @@
 """Finding benchmark questions in training texts, also when their numbers, names or units were changed.
 
 Both sides are reduced to templates in which numbers, names and units are typed placeholders. Windows of a few words
-that have the same template are joined by hash. What stands in the placeholders must then correspond: one value of the
-question may turn into another one, but always into the same.
+that have the same template are joined by hash. What stands in the placeholders must then correspond: within a passage,
+one value of the question may turn into another one, but always into the same. Unchanged windows count in any case.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -63,11 +63,12 @@ class Windows:
     slot: np.ndarray
 
 
-def templates(texts: list[str | None], words: Words, size: int = WINDOW_WORDS) -> Windows:
+def templates(texts: list[str | None], words: Words, size: int = WINDOW_WORDS) -> tuple[Windows, Windows]:
     """Windows of the texts' templates. ``usable`` are those inside one text with enough ordinary words, ``at`` is a
     word's place in its text and ``slot`` tells which words are placeholders.
 
-    A name is a capitalised word that doesn't start a sentence; a unit follows a number.
+    A name is a capitalised word; a unit follows a number. Whether a sentence starts with a name can't be seen: in the
+    first result it never does, and the second has the windows that differ if it always does.
     """
     tokens = [TOKEN.findall(text or "") for text in texts]
     text = np.repeat(np.arange(len(texts)), list(map(len, tokens)))
@@ -77,27 +78,35 @@ def templates(texts: list[str | None], words: Words, size: int = WINDOW_WORDS) -
     before = np.append([STOP], kinds[:-1])[: len(kinds)]
     before[1:][text[1:] != text[:-1]] = STOP
     slot = (kinds == NUMBER) | ((kinds == CAPITAL) & (before != STOP)) | ((kinds == UNIT) & (before == NUMBER))
-    values = np.where(slot, kinds.astype(np.uint64), values >> np.uint64(3))
     word = np.flatnonzero(kinds != STOP)
-    values, slot, text = values[word], slot[word], text[word]
+    start = ((kinds == CAPITAL) & (before == STOP))[word]
+    values, kinds, slot, text = values[word], kinds[word].astype(np.uint64), slot[word], text[word]
+    at, tokens = np.arange(len(text)) - np.searchsorted(text, text), np.array(tokens, object)[word]
     n = max(0, len(word) - size + 1)
-    hashes, literals = np.zeros(n, np.uint64), np.zeros(n, np.int8)
-    for i in range(size if n else 0):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + values[i : i + n]
-        literals += ~slot[i : i + n]
-    hashes ^= hashes >> np.uint64(29)
-    usable = (literals >= min(MIN_LITERALS, size)) & (text[:n] == text[len(text) - n :])
-    at = np.arange(len(text)) - np.searchsorted(text, text)
-    return Windows(hashes, usable, text, at, np.array(tokens, object)[word], slot)
+
+    def windows(slot: np.ndarray) -> Windows:
+        parts = np.where(slot, kinds, values >> np.uint64(3))
+        hashes, literals = np.zeros(n, np.uint64), np.zeros(n, np.int8)
+        for i in range(size if n else 0):
+            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + parts[i : i + n]
+            literals += ~slot[i : i + n]
+        hashes ^= hashes >> np.uint64(29)
+        usable = (literals >= min(MIN_LITERALS, size)) & (text[:n] == text[len(text) - n :])
+        return Windows(hashes, usable, text, at, tokens, slot)
+
+    plain, named = windows(slot), windows(slot | start)
+    starts = np.append([0], np.cumsum(start))
+    named.usable &= starts[size : size + n] > starts[:n]
+    return plain, named
 
 
 def template_windows(texts: DataFrame, known: np.ndarray | None = None, size: int = WINDOW_WORDS) -> DataFrame:
-    """(id, window, at, slots) of all windows of ``texts`` (id, text), or of those that ``known`` may hold.
+    """(id, window, at, named, slots) of all windows of ``texts`` (id, text), or of those that ``known`` may hold.
 
     ``known`` is a bit per window hash, of a fixed size; the few windows it lets through by chance match nothing later.
-    ``slots`` are the words in the window's placeholders, in lower case.
+    ``slots`` are the words in the window's placeholders, in lower case; if ``named``, words that start a sentence too.
     """
-    schema = T.StructType([texts.schema["id"], *T.StructType.fromDDL("window long, at int, slots array<string>").fields])
+    schema = T.StructType([texts.schema["id"], *T.StructType.fromDDL("window long, at int, named boolean, slots array<string>").fields])
     arrow = to_arrow_schema(schema)
     shared = None if known is None else texts.sparkSession.sparkContext.broadcast(known)
 
@@ -106,16 +115,16 @@ def template_windows(texts: DataFrame, known: np.ndarray | None = None, size: in
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part, rows = batch.slice(start, SLICE_ROWS), []
-                found = templates(part.column(1).to_pylist(), words, size)
-                if shared is not None:
-                    found.usable &= shared.value[found.hashes & np.uint64(FILTER_BITS - 1)]
-                for i in np.flatnonzero(found.usable):
-                    slots = [word.lower() for word in found.words[i : i + size][found.slot[i : i + size]]]
-                    rows.append((found.text[i], found.hashes[i].astype(np.int64), found.at[i], slots))
+                for named, found in enumerate(templates(part.column(1).to_pylist(), words, size)):
+                    if shared is not None:
+                        found.usable &= shared.value[found.hashes & np.uint64(FILTER_BITS - 1)]
+                    for i in np.flatnonzero(found.usable):
+                        slots = [word.lower() for word in found.words[i : i + size][found.slot[i : i + size]]]
+                        rows.append((found.text[i], found.hashes[i].astype(np.int64), found.at[i], bool(named), slots))
                 if rows:
-                    row, window, at, slots = zip(*rows)
+                    row, *columns = zip(*rows)
                     ids = part.column(0).take(pa.array(row)).cast(arrow[0].type)
-                    made = [pa.array(v, f.type) for v, f in zip((window, at, slots), list(arrow)[1:])]
+                    made = [pa.array(v, f.type) for v, f in zip(columns, list(arrow)[1:])]
                     yield pa.RecordBatch.from_arrays([ids, *made], schema=arrow)
 
     return texts.select("id", "text").mapInArrow(find, schema)
@@ -149,31 +158,41 @@ def find_benchmark_passages(
     theirs = template_windows(items.where("text is not null"), size=window_words)
     ours = id_and_text(docs, id_col, text_col).withColumnRenamed("doc_id", "id")
     ours = template_windows(ours, window_filter(theirs), window_words)
-    theirs = theirs.select(F.col("id").alias("item_id"), "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+    theirs = theirs.select(
+        F.col("id").alias("item_id"),
+        "window",
+        F.col("at").alias("item_at"),
+        F.col("named").alias("item_named"),
+        F.col("slots").alias("item_slots"),
+    )
     matches = ours.join(theirs, "window").select(
         F.col("id").alias("doc_id"),
         "item_id",
         (F.col("at") - F.col("item_at")).alias("begins"),
         "item_at",
+        (F.col("named") | F.col("item_named")).alias("named"),
+        (F.col("slots") == F.col("item_slots")).alias("same"),
         F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours")).alias("pairs"),
     )
+    alignment = ["doc_id", "item_id", "begins"]
+    in_order = Window.partitionBy(*alignment, "named").orderBy("item_at")
+    runs = matches.withColumn("run", F.col("item_at") - F.dense_rank().over(in_order))
     pairs = F.array_distinct(F.flatten(F.collect_set("pairs")))
-    passages = matches.groupBy("doc_id", "item_id", "begins").agg(
-        F.count_distinct("item_at").alias("windows"), pairs.alias("pairs")
+    runs = runs.groupBy(*alignment, "named", "run").agg(
+        F.collect_set("item_at").alias("all"),
+        F.collect_set(F.when(F.col("same"), F.col("item_at"))).alias("unchanged"),
+        pairs.alias("pairs"),
     )
-    n_pairs = F.size("pairs")
-    consistent = [
-        F.size(F.array_distinct(F.transform("pairs", lambda p: p[side]))) == n_pairs for side in ("theirs", "ours")
-    ]
+    consistent = F.size(F.array_distinct(F.transform("pairs", lambda p: p["theirs"]))) == F.size("pairs")
+    found = runs.withColumn("found", F.when(consistent, F.col("all")).otherwise(F.col("unchanged")))
     changed = F.exists("pairs", lambda p: p["theirs"] != p["ours"])
-    return (
-        passages.where(consistent[0] & consistent[1])
-        .groupBy("doc_id")
-        .agg(
-            F.array_sort(F.collect_set("item_id")).alias("item_ids"),
-            F.sum("windows").alias("n_windows"),
-            F.min(changed).alias("changed"),
-        )
+    passages = found.where(F.size("found") > 0).groupBy(*alignment).agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("windows"), F.max(changed).alias("changed")
+    )
+    return passages.groupBy("doc_id").agg(
+        F.array_sort(F.collect_set("item_id")).alias("item_ids"),
+        F.sum("windows").alias("n_windows"),
+        F.min("changed").alias("changed"),
     )
 
 

@@ -150,6 +150,26 @@ def test_changed_numbers_and_names_are_caught_only_if_they_correspond(spark, ben
     assert {r.doc_id: (r.item_ids, r.changed) for r in found.collect()} == {1: ([1], False), 2: ([1], True)}
 
 
+@pytest.mark.parametrize(
+    ("question", "text"),
+    [
+        (
+            "Yesterday the teacher Anna put all her old books into one big box and then carried it down the long stairs to "
+            "the cellar where her friend Anna was waiting",
+            "Yesterday the teacher Anna put all her old books into one big box and then carried it down the long stairs to "
+            "the cellar where her friend Maria was waiting",
+        ),
+        ("if you add 3 apples to 5 pears what do you get", "if you add 4 apples to 4 pears what do you get"),
+        ("Anna buys 4 pens. Ben buys 7 pens. Who has more?", "Omar buys 6 pens. Lisa buys 2 pens. Who has more?"),
+    ],
+    ids=["one name changed", "two values become one", "names start sentences"],
+)
+def test_partly_changed_questions_are_caught(spark, question, text):
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    docs = spark.createDataFrame([(7, text)], "doc_id long, text string")
+    assert [r.item_ids for r in decontamination.find_benchmark_passages(docs, items).collect()] == [[1]]
+
+
 def test_a_rare_word_of_toxic_texts_counts(spark):
     """The texts are made up: "blorgface" stands in 18 of 300 toxic texts and in no ordinary one."""
     rng = np.random.default_rng(5)
