@@ -68,7 +68,7 @@ class References:
         away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-300)
         near = min_cosine * some + np.sqrt(1 - min_cosine**2) * away
         (_, a), (_, b) = found.describe(some), found.describe(near)
-        found.tolerance = int(np.bitwise_count(a ^ b).sum(axis=1).max(initial=0))
+        found.tolerance = int(disagreement(a, b).max(initial=0))
         return found
 
     def describe(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,6 +81,11 @@ class References:
         return packed, np.packbits(first > second, axis=1).view(np.int64)
 
 
+def disagreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """On how many pairs of points the vectors of each row differ."""
+    return np.bitwise_count((a ^ b).view(np.uint64)).sum(axis=1)
+
+
 def unpacked(near: np.ndarray) -> np.ndarray:
     return near[:, None] >> (POINT_BITS * np.arange(NEAREST)) & (POINTS - 1)
 
@@ -154,7 +159,7 @@ def partnered(tile: np.ndarray, point: np.ndarray, near: np.ndarray, order: np.n
         if not len(first):
             break
         a, b = row[first], row[first + step]
-        likely = np.bitwise_count(order[a] ^ order[b]).sum(axis=1) <= tolerance
+        likely = disagreement(order[a], order[b]) <= tolerance
         a, b, at = a[likely], b[likely], pair[first][likely]
         counted = shared_points(near[a], near[b]) == at
         found += [np.stack([x[counted], at[counted]]) for x in (a, b)]
@@ -234,7 +239,11 @@ def verified_links(partners: DataFrame, min_cosine: float) -> DataFrame:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = MIN_COSINE, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label"
+    vectors: DataFrame,
+    min_cosine: float = MIN_COSINE,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    label_col: str = "label",
 ) -> DataFrame:
     """Per vector: ``vec_id``, ``n_links`` (others within ``min_cosine``), ``component_id`` and ``kept``.
 
@@ -260,19 +269,23 @@ def near_duplicate_vectors(
     if references is None:
         return rows.select("vec_id", *alone)
     first = [F.first(c).alias(c) for c in ("list", "near", "order1", "order2")]
-    nodes = described(linkable, references).groupBy("a", "b").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), *first)
+    nodes = described(linkable, references).groupBy("a", "b")
+    nodes = nodes.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), *first)
     nodes = checkpointed(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     partners = likely_partners(nodes, references.tolerance).withColumn("key", F.xxhash64("list", "pair"))
     partners = tiled(partners, "key", GROUP_ROWS).join(nodes.select("node", "a", "b", "first_id", "near", "copies"), "node")
     same = [F.col("first_id").eqNullSafe(F.col("v.vec_id")), F.col("p.a") == F.col("v.a"), F.col("p.b") == F.col("v.b")]
     fetched = partners.alias("p").join(linkable.drop("list").alias("v"), same)
-    links = checkpointed(verified_links(fetched.select("tile", "list", "pair", "node", "near", "copies", "side", "vector"), min_cosine))
+    fetched = fetched.select("tile", "list", "pair", "node", "near", "copies", "side", "vector")
+    links = checkpointed(verified_links(fetched, min_cosine))
 
-    roots = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b"))).withColumnRenamed("node", "member")
+    roots = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
     counted = links.groupBy("node").agg(F.sum("links").alias("links"))
-    about = nodes.join(counted, "node", "left").join(roots, F.col("node") == F.col("member"), "left")
-    about = about.select("a", "b", "first_id", F.coalesce("root", "node").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    about = nodes.join(counted, "node", "left").join(roots, "node", "left").withColumns({
+        "root": F.coalesce("root", "node"),
+        "n_links": F.coalesce("links", F.lit(0)) + F.col("copies") - 1,
+    })
     named = about.groupBy("root").agg(F.min("first_id").alias("component_id"))
     # only vectors with links need looking up
     about = checkpointed(about.where("n_links > 0").join(named, "root").select("a", "b", "n_links", "component_id"))
