@@ -11,10 +11,10 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,22 +68,26 @@ def pair_hashes(before: np.ndarray, unit: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(32)) + unit.astype(np.uint64)
 
 
-def map_pairs(texts: DataFrame, columns: str, arrange: Callable[..., tuple]) -> DataFrame:
-    """The pairs of neighbouring units in ``texts`` (one column). ``arrange`` makes the ``columns`` (a DDL string) from
-    arrays of the first units, the second ones and how often they meet; a pair can come several times."""
+def map_pairs(texts: DataFrame, columns: str, arrange: Callable[..., tuple], groups: int = 1) -> DataFrame:
+    """The pairs of neighbouring units in ``texts`` (text, and the text's group if there are several).
+
+    ``arrange`` makes the ``columns`` (a DDL string) from arrays of the first units, the second ones and how often they
+    meet in each group (a column each); a pair can come several times."""
     names = T.StructType.fromDDL(columns).names
 
-    def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        before, unit = map(np.concatenate, zip(*parts))
-        _, first, n = np.unique(pair_hashes(before, unit), return_index=True, return_counts=True)
+    def counted(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        before, unit, group = map(np.concatenate, zip(*parts))
+        _, first, pair = np.unique(pair_hashes(before, unit), return_index=True, return_inverse=True)
+        n = np.bincount(pair * groups + group, minlength=len(first) * groups).reshape(-1, groups)
         return pa.RecordBatch.from_arrays([pa.array(x) for x in arrange(before[first], unit[first], n)], names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, parts, size = Hashes(), [], 0
         for batch in batches:
-            for text in batch.column(0):
+            of_texts = batch.column(1).to_pylist() if groups > 1 else [0] * batch.num_rows
+            for text, group in zip(batch.column(0), of_texts, strict=True):
                 units = unit_hashes(text.as_py(), hashes)
-                parts.append((after(units), units))
+                parts.append((after(units), units, np.full(len(units), group, np.int8)))
                 size += len(units)
                 if size >= COUNTED_AT_ONCE:
                     yield counted(parts)
@@ -99,20 +103,42 @@ def continuations(docs: DataFrame, units: np.ndarray) -> np.ndarray:
 
     A pair travels as one number: its second unit's place in ``units``, then as many bits of its hash as there is room for.
     """
-    known, room = docs.sparkSession.sparkContext.broadcast(units), 63 - len(units).bit_length()
+    places, room = docs.sparkSession.sparkContext.broadcast(Places(units, 63)), 63 - len(units).bit_length()
 
     def pack(before: np.ndarray, unit: np.ndarray, n: np.ndarray) -> tuple[np.ndarray]:
-        at, found = find(known.value, unit)
+        at, found = places.value.find(unit)
         mixed = pair_hashes(before, unit) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - room)
-        return (np.where(found, at, len(known.value)) << room | mixed.astype(np.int64),)
+        return (np.where(found, at, len(units)) << room | mixed.astype(np.int64),)
 
     pairs = map_pairs(docs.select("text"), "pair long", pack).distinct()
     rows = pairs.groupBy(F.shiftright("pair", room).alias("at")).count().toArrow()
+    places.destroy()
     out = np.zeros(len(units) + 1)
     out[rows["at"].to_numpy()] = rows["count"].to_numpy()
     return out
 
 
+class Places:
+    """Finds evenly spread numbers of ``bits`` bits in ascending ones: their first bits tell nearly where each must be."""
+
+    def __init__(self, ordered: np.ndarray, bits: int):
+        self.ordered, width = ordered, len(ordered).bit_length()
+        self.shift = ordered.dtype.type(bits - width)
+        self.starts = np.searchsorted(ordered, np.arange(1 << width).astype(ordered.dtype) << self.shift).astype(np.int32)
+
+    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each value stands, and whether it does."""
+        last = len(self.ordered) - 1
+        at = np.minimum(self.starts[values >> self.shift], last)
+        behind = np.flatnonzero(self.ordered[at] < values)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[at[behind] <= last]
+            behind = behind[self.ordered[at[behind]] < values[behind]]
+        at = np.minimum(at, last)
+        return at, self.ordered[at] == values
+
+
 @dataclass
 class Ratios:
     """How much likelier (as a logarithm) the toxic model finds a unit after another one.
@@ -128,10 +154,16 @@ class Ratios:
     pairs: np.ndarray
     together: np.ndarray
 
+    def __post_init__(self) -> None:
+        self.unit_places, self.pair_places = Places(self.units, 63), Places(self.pairs, 64)
+
     def of(self, units: np.ndarray) -> np.ndarray:
         before = after(units)
-        a, b = (np.where(known, at, len(self.units)) for at, known in (find(self.units, x) for x in (before, units)))
-        at, known = find(self.pairs, pair_hashes(before, units))
+        at, known = self.unit_places.find(units)
+        b = np.where(known, at, len(self.units))
+        # the text's first unit stands after the start, the only number below all others
+        a = np.append([0 if self.units[0] == START else len(self.units)], b[:-1])[: len(b)]
+        at, known = self.pair_places.find(pair_hashes(before, units))
         return np.where(known, self.together[at], self.backoff[a] + self.alone[b])
 
 
@@ -139,12 +171,6 @@ class Ratios:
 NOTHING_KNOWN = Ratios(np.zeros(1, np.int64), np.zeros(2), np.zeros(2), np.zeros(1, np.uint64), np.zeros(1))
 
 
-def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each value stands in ``ordered``, and whether it does."""
-    at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-    return at, ordered[at] == values
-
-
 def fit_ratios(
     units: np.ndarray, pairs: np.ndarray, before: np.ndarray, unit: np.ndarray, counts: list[np.ndarray], shared: np.ndarray
 ) -> Ratios:
@@ -177,15 +203,14 @@ def fit_toxicity(
     """
     sample = labelled_texts(docs, labels, label, rows_per_class)
     aside = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
-    groups = [(F.col("label") == c) & (aside if a else ~aside) for c in (0, 1) for a in (False, True)]
-    counted = [
-        map_pairs(sample.where(g).select("text"), "before long, unit long, n long", lambda *pairs: pairs).select(
-            "before", "unit", *[(F.col("n") if i == part else F.lit(0)).cast("int").alias(f"n{i}") for i in range(4)]
-        )
-        for part, g in enumerate(groups)
-    ]
-    totals = reduce(DataFrame.unionByName, counted).groupBy("before", "unit")
-    found = totals.agg(*[F.sum(f"n{i}").cast("int").alias(f"n{i}") for i in range(4)]).toArrow()
+    group = (F.col("label") * 2 + aside.cast("int")).alias("part")
+    pairs = map_pairs(
+        sample.select("text", group),
+        "before long, unit long, n0 int, n1 int, n2 int, n3 int",
+        lambda before, unit, n: (before, unit, *n.astype(np.int32).T.copy()),
+        groups=4,
+    )
+    found = pairs.groupBy("before", "unit").agg(*[F.sum(f"n{i}").cast("int").alias(f"n{i}") for i in range(4)]).toArrow()
     if not found.num_rows:
         return None
     before, unit, *n = (found[c].to_numpy() for c in found.column_names)
@@ -197,15 +222,17 @@ def fit_toxicity(
     shared = continuations(docs, units)
 
     trial = fit_ratios(units, pairs, before, unit, [n[0], n[2]], shared)
-    tried = telling_ratios(sample.where(aside), trial).select("label", "ratio").collect()
+    known = docs.sparkSession.sparkContext.broadcast(trial)
+    tried = telling_ratios(sample.where(aside), known).select("label", "ratio").collect()
+    # the trial's models take as much room on every executor as the final ones
+    known.destroy()
     share = {r[0]: r[1] for r in labels.groupBy(F.col(label).cast("int")).count().collect()}
     odds = log_odds(np.array([r.ratio for r in tried]), np.array([r.label for r in tried]), share)
     return fit_ratios(units, pairs, before, unit, [n[0] + n[1], n[2] + n[3]], shared), odds
 
 
-def telling_ratios(texts: DataFrame, ratios: Ratios) -> DataFrame:
+def telling_ratios(texts: DataFrame, model: Broadcast[Ratios]) -> DataFrame:
     """``texts`` with the column text replaced by ``ratio``, the mean of its highest log-likelihood ratios (0 without words)."""
-    model = texts.sparkSession.sparkContext.broadcast(ratios)
 
     def prepare():
         hashes, known = Hashes(), model.value
@@ -251,7 +278,7 @@ def classify_toxicity(
     fitted = fit_toxicity(docs, labels.where(fold("doc_id", FOLDS) != HELD_OUT_FOLD))
     ratios, (slope, offset) = fitted or (NOTHING_KNOWN, (0.0, 0.0))
     score = 1 / (1 + F.exp(-(F.col("ratio") * slope + offset)))
-    return telling_ratios(docs, ratios).select(
+    return telling_ratios(docs, docs.sparkSession.sparkContext.broadcast(ratios)).select(
         "doc_id",
         F.coalesce(fold("doc_id", FOLDS) == HELD_OUT_FOLD, F.lit(False)).alias("held_out"),
         score.alias("score"),
