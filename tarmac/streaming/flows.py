@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tarmac.sources.messages import MessageSource, read_messages
 from tarmac.sources.tables import read_table, read_table_stream
 from tarmac.streaming.erasure import blank_messages, blank_rides
 from tarmac.streaming.gold import OBT_SCHEMA
+from tarmac.streaming.runner import run_available, run_caught_up
 
 # The silver watermark: bookings more than this behind the latest are late.
 OBT_WATERMARK = "3 minutes"
@@ -44,9 +46,9 @@ class Layout:
         return f"{self.root}/_checkpoints/{flow}"
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, name: str) -> StreamingQuery:
+def _file_sink(df: DataFrame, path: str, checkpoint: str, name: str, **trigger) -> StreamingQuery:
     return (df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-            .queryName(name).trigger(availableNow=True).start(path))
+            .queryName(name).trigger(**trigger or {"availableNow": True}).start(path))
 
 
 def _batch_sink(df: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str,
@@ -56,13 +58,19 @@ def _batch_sink(df: DataFrame, step: Callable[[DataFrame, int], None], checkpoin
 
 
 def ingest_messages(spark: SparkSession, source: MessageSource, layout: Layout,
-                    erased: DataFrame | None = None) -> StreamingQuery:
-    """Bronze ``rides_raw``: every message, the envelope unchanged plus the decoded payload.
+                    erased: DataFrame | None = None, timeout_s: float | None = None) -> None:
+    """Bronze ``rides_raw``: every message waiting, the envelope unchanged plus the decoded payload.
 
     Only payloads of ``erased`` passengers change (see ``tarmac.streaming.erasure``).
     """
-    df = blank_messages(decode_messages(read_messages(spark, source)), erased)
-    return _file_sink(df, layout.table("bronze", "rides_raw"), layout.checkpoint("rides_raw"), "rides_raw")
+    checkpoint = layout.checkpoint("rides_raw")
+    df = blank_messages(decode_messages(read_messages(spark, source, checkpoint)), erased)
+    sink = partial(_file_sink, df, layout.table("bronze", "rides_raw"), checkpoint, "rides_raw")
+    if source.format == "kafka":
+        run_available(sink(), timeout_s)
+    else:
+        # availableNow takes all of a source written in Python as one batch
+        run_caught_up(sink(processingTime="0 seconds"), timeout_s)
 
 
 def rides_raw_stream(spark: SparkSession, layout: Layout) -> DataFrame:

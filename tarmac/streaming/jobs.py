@@ -25,7 +25,7 @@ from tarmac.sinks.topic import TopicSink, publish
 from tarmac.session import new_workspace, pin_utc
 from tarmac.sources import fs
 from tarmac.sources.messages import MessageSource
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import read_table, table_path
 from tarmac.streaming.pipeline import PipelineConfig, PipelineRun, run_pipeline, table_counts
 
 _RUNS: dict[tuple[str, str], PipelineRun] = {}
@@ -37,10 +37,7 @@ def config_for(spark: SparkSession, data_dir: str, warehouse: str | None = None)
     """Pipeline configuration over the bronze tables of ``data_dir``."""
     d = data_dir.rstrip("/")
     spread_to = spark.sparkContext.defaultParallelism
-    if fs.is_file(f"{d}/ride_messages.parquet"):
-        source = MessageSource(format="parquet", path=d, glob="ride_messages.parquet", min_partitions=spread_to)
-    else:
-        source = MessageSource(format="parquet", path=f"{d}/ride_messages", min_partitions=spread_to)
+    source = MessageSource(format="parquet", path=table_path(d, "ride_messages"), min_partitions=spread_to)
     # one key bucket per task slot: a batch touching every bucket rewrites them in one wave of tasks
     return PipelineConfig(warehouse=warehouse or new_workspace(spark, "warehouse"), messages=source,
                           bulk_dir=d, bulk_table="backfill_rides", lookups_dir=d, buckets=spread_to)

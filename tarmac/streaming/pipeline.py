@@ -133,7 +133,7 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig) -> PipelineRun:
             for dataset in config.landed_datasets:
                 change = partial(erasure.blank_rides, erased=erased if dataset == "bulk_rides" else None)
                 ingest_dataset(spark, config.landing_dir, dataset, BronzeLayout(layout.root), t, change)
-        run_available(flows.ingest_messages(spark, config.messages, layout, erased), t)
+        flows.ingest_messages(spark, config.messages, layout, erased, t)
         run_available(flows.quarantine_messages(spark, layout), t)
     if "silver" in config.stages:
         run_available(flows.stage_message_flow(spark, layout), t)

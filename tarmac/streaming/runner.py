@@ -1,7 +1,9 @@
-"""Running ``availableNow`` streaming queries to completion."""
+"""Running streaming queries until they have taken all that is there."""
 
 from __future__ import annotations
 
+from threading import Timer
+
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -14,3 +16,20 @@ def run_available(query: StreamingQuery, timeout_s: float | None = None) -> Stre
     if query.exception() is not None:
         raise RuntimeError(f"streaming query {query.name} failed: {query.exception()}")
     return query
+
+
+def run_caught_up(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
+    """Let a continuously triggered query work through all waiting input, batch by batch, then stop it."""
+    limit = Timer(timeout_s, query.stop) if timeout_s else None
+    if limit:
+        limit.daemon = True
+        limit.start()
+    try:
+        query.processAllAvailable()
+        if limit and not query.isActive:
+            raise TimeoutError(f"streaming query {query.name} did not finish within {timeout_s} s")
+    finally:
+        if limit:
+            limit.cancel()
+        query.stop()
+    return query

@@ -93,7 +93,7 @@ def test_refresh_ingests_landed_files_first(spark, scratch):
         with open(os.path.join(land, f"{name}.json"), "w") as f:
             json.dump(rows, f)
     config = PipelineConfig(warehouse=f"{scratch}/warehouse", landing_dir=land,
-                            messages=MessageSource(format="parquet", path=src, glob="ride_messages.parquet"))
+                            messages=MessageSource(format="parquet", path=f"{src}/ride_messages.parquet"))
     run = run_pipeline(spark, config)
     bulk = spark.read.parquet(f"{src}/backfill_rides.parquet")
     staged = run.stg_rides(spark)
