@@ -44,19 +44,25 @@ def list_files_recursive(path: str) -> list[tuple[str, int]]:
     return out
 
 
+def replace(src: str, dst: str) -> None:
+    """Move the file ``src`` to ``dst`` in one step, in place of a file that lies there."""
+    p, fs, jvm = _jvm_fs(src)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = jvm.java.lang.reflect.Array.newInstance(rename.OVERWRITE.getClass(), 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    context.rename(p, jvm.org.apache.hadoop.fs.Path(dst), options)
+
+
 def write_text(path: str, text: str) -> None:
     """Write ``text`` to ``path``, replacing it in one step, so that a crash leaves the old or the new text."""
-    p, fs, jvm = _jvm_fs(path)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    tmp, fs, _ = _jvm_fs(path + ".tmp")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
-    options = jvm.java.lang.reflect.Array.newInstance(rename.OVERWRITE.getClass(), 1)
-    options[0] = rename.OVERWRITE
-    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(tmp, p, options)
+    replace(path + ".tmp", path)
 
 
 def read_text(path: str) -> str | None:

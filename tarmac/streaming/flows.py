@@ -33,17 +33,25 @@ OBT_WATERMARK = "3 minutes"
 STG_FLOWS = ("stream", "bulk")
 
 
+# What depends on the topic alone: landed files that were replaced leave it as it is.
+MESSAGE_TABLES = ("rides_raw", "rides_quarantine", "stg_rides/stream")
+
+
 @dataclass(frozen=True)
 class Layout:
-    """Where a pipeline keeps its tables and checkpoints."""
+    """Where a pipeline keeps its tables and checkpoints; those of messages may be an earlier generation's."""
 
     root: str
+    messages_root: str | None = None
+
+    def _root_of(self, name: str) -> str:
+        return self.messages_root or self.root if name in MESSAGE_TABLES else self.root
 
     def table(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+        return f"{self._root_of(name)}/{layer}/{name}"
 
     def checkpoint(self, flow: str) -> str:
-        return f"{self.root}/_checkpoints/{flow}"
+        return f"{self._root_of(flow.replace('stg_rides_', 'stg_rides/'))}/_checkpoints/{flow}"
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, name: str, **trigger) -> StreamingQuery:

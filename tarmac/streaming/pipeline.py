@@ -4,13 +4,16 @@ One Spark application runs the stages one after the other, each as
 ``availableNow`` streaming queries awaited before the next starts, so every
 stage sees all that the one before committed. A rerun processes only new
 input; ``full_refresh`` starts a new generation of tables and checkpoints and
-leaves the old one untouched.
+leaves the old one untouched. When landed files were replaced under their own
+names, or are gone, the next run starts a generation too, for all tables that
+files had a part in; messages stay as they were ingested, checked and parsed.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +22,9 @@ from tarmac.plans import gold as G
 from tarmac.schema import LOOKUP_TABLES, RIDE_COLUMNS, RIDES_RAW_SCHEMA, STAGED_SCHEMA
 from tarmac.session import pin_utc
 from tarmac.sources import fs
-from tarmac.sources.landing import BronzeLayout, ingest_dataset, read_bronze
+from tarmac.sources.landing import BronzeLayout, ingest_dataset, landed_files, read_bronze
 from tarmac.sources.messages import MessageSource
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import read_table, table_path
 from tarmac.streaming import erasure, flows
 from tarmac.streaming import gold as W
 from tarmac.streaming.runner import run_available
@@ -79,15 +82,32 @@ class Tables:
         self.dim_location = SnapshotTable(L.table("gold", "dim_location"), W.LOCATION_SCHEMA, ["pickup_city_id"], n)
 
 
-def _generation_root(warehouse: str, full_refresh: bool) -> str:
-    """The current table generation under ``warehouse``; a full refresh opens the next one."""
-    pointer = f"{warehouse}/_generation"
-    text = fs.read_text(pointer)
-    gen = int(text) if text and text.strip().isdigit() else 0
-    if full_refresh or text is None:
-        gen = gen + 1 if text is not None else 1
-        fs.write_text(pointer, str(gen))
-    return f"{warehouse}/generation={gen:06d}"
+def _input_files(config: PipelineConfig) -> dict[str, list[int]]:
+    """Size and time of every file that bulk rides and lookups come from."""
+    if config.landing_dir:
+        found = [f for dataset in config.landed_datasets for f in landed_files(config.landing_dir, dataset)]
+    else:
+        paths = [table_path(config.bulk_dir, config.bulk_table)]
+        paths += [table_path(config.lookups_dir, name) for name in LOOKUP_TABLES]
+        found = [f for path in paths for f in fs.glob_files(path if fs.is_file(path) else f"{path}/*.parquet")]
+    return {path: [size, time] for path, size, time in found}
+
+
+def _open_generation(config: PipelineConfig) -> flows.Layout:
+    """The current generation of tables, or the next one if a full refresh is due or known files changed."""
+    warehouse = config.warehouse.rstrip("/")
+    text = fs.read_text(f"{warehouse}/_generation")
+    current, of_messages = ([int(n) for n in text.split()] * 2)[:2] if text else (0, 0)
+    taken = json.loads(fs.read_text(f"{warehouse}/generation={current:06d}/_input_files") or "{}")
+    files = _input_files(config)
+    if config.full_refresh or not text:
+        current = of_messages = current + 1
+    elif any(files.get(path) != version for path, version in taken.items()):
+        current += 1
+    root, messages_root = (f"{warehouse}/generation={n:06d}" for n in (current, of_messages))
+    fs.write_text(f"{root}/_input_files", json.dumps(files))
+    fs.write_text(f"{warehouse}/_generation", f"{current} {of_messages}")
+    return flows.Layout(root, messages_root)
 
 
 @dataclass
@@ -120,7 +140,7 @@ def _lookups(spark: SparkSession, lookups_dir: str) -> dict[str, DataFrame]:
 def run_pipeline(spark: SparkSession, config: PipelineConfig) -> PipelineRun:
     """Run the refresh once; returns the run's tables for reading."""
     pin_utc(spark)
-    layout = flows.Layout(_generation_root(config.warehouse.rstrip("/"), config.full_refresh))
+    layout = _open_generation(config)
     tables = Tables(layout, config.buckets)
     t = config.timeout_s
     erased = erasure.requests(spark, config.warehouse)
@@ -170,26 +190,50 @@ def erase_passengers(spark: SparkSession, config: PipelineConfig, passenger_ids:
     return run_pipeline(spark, replace(config, full_refresh=True))
 
 
-def table_counts(spark: SparkSession, run: PipelineRun) -> DataFrame:
-    """One row per table of the three layers with its row count, after the refresh."""
-    readers = {
+def stored_tables(spark: SparkSession, run: PipelineRun) -> dict[tuple[str, str], DataFrame]:
+    """The tables of the three layers by (layer, table name), with the columns that readers get."""
+    tables = {
         ("bronze", "rides_raw"): run.rides_raw(spark),
         ("silver", "stg_rides"): run.stg_rides(spark),
         ("silver", "silver_obt"): run.silver_obt(spark),
         ("gold", "fact"): run.tables.fact.read(spark),
-        ("gold", "dim_location"): run.tables.dim_location.read(spark),
+        ("gold", "dim_location"): run.tables.dim_location.read(spark).select(*G.LOCATION_COLUMNS),
     }
     if run.config.landing_dir:
         for name in run.config.landed_datasets:
             landed = read_bronze(spark, BronzeLayout(run.layout.root), name)
             if landed is not None:
-                readers[("bronze", name)] = landed
-    for name, table in run.tables.dims.items():
-        readers[("gold", name)] = table.read(spark)
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
-             for (layer, name), df in readers.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+                tables["bronze", name] = landed
+    return tables | {("gold", name): table.read(spark) for name, table in run.tables.dims.items()}
+
+
+def _named(rows: DataFrame, layer: str, name: str) -> DataFrame:
+    return rows.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*")
+
+
+def table_counts(spark: SparkSession, run: PipelineRun) -> DataFrame:
+    """One row per table of the three layers with its row count, after the refresh."""
+    tables = stored_tables(spark, run).items()
+    return reduce(DataFrame.unionByName, [_named(t.agg(F.count("*").alias("row_count")), *at) for at, t in tables])
+
+
+def table_changes(spark: SparkSession, before: PipelineRun, after: PipelineRun) -> DataFrame:
+    """Per table its rows after the second run and how many were removed and added since the first, copies counting each.
+
+    Rows are compared by a 128-bit hash of all columns, NULLs being equal; a column that only one side has is NULL in
+    the other.
+    """
+    old, new = stored_tables(spark, before), stored_tables(spark, after)
+    parts = []
+    for at, table in new.items():
+        rows = old[at].withColumn("_now", F.lit(0)).unionByName(table.withColumn("_now", F.lit(1)), allowMissingColumns=True)
+        # NULLs leave a hash unchanged, so their places are hashed as well
+        columns = [c for name in sorted(rows.columns) if name != "_now" for c in (F.col(name), F.col(name).isNull())]
+        keys = [F.xxhash64(F.lit(i), *columns).alias(f"_hash{i}") for i in (1, 2)]
+        counted = rows.groupBy(*keys).agg(F.sum("_now").alias("now"), F.sum(1 - F.col("_now")).alias("before"))
+        parts.append(_named(counted.agg(
+            F.coalesce(F.sum("now"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.greatest(F.col("before") - F.col("now"), F.lit(0))), F.lit(0)).alias("rows_removed"),
+            F.coalesce(F.sum(F.greatest(F.col("now") - F.col("before"), F.lit(0))), F.lit(0)).alias("rows_added"),
+        ), *at))
+    return reduce(DataFrame.unionByName, parts)

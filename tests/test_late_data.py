@@ -5,13 +5,14 @@ import os
 import shutil
 import time
 from datetime import datetime
+from glob import glob
 
 import pytest
 
 from tarmac.plans import inputs
 from tarmac.schema import STAGED_SCHEMA
 from tarmac.sources import landing
-from tarmac.streaming import flows
+from tarmac.streaming import flows, jobs
 from tarmac.streaming.store import SnapshotTable
 from tests.conftest import data_dir
 
@@ -67,13 +68,25 @@ def test_a_stored_table_keeps_its_number_of_buckets(spark, scratch, first, later
     assert {r.v: r["count"] for r in rows} == {"old": 180, "new": 20}
 
 
-def test_reports_include_rows_that_landed_after_the_first_report(spark, tmp_path):
-    folder = tmp_path / "data"
-    shutil.copytree(data_dir("sf0.001"), folder, copy_function=shutil.copyfile)
-    before = inputs.staged_table(spark, str(folder)).count()
-    rides = spark.read.parquet(f"{folder}/backfill_rides.parquet")
-    n = rides.count()
-    rides.unionByName(rides).write.parquet(f"{tmp_path}/twice")
-    (folder / "backfill_rides.parquet").rename(tmp_path / "once.parquet")
-    shutil.copytree(f"{tmp_path}/twice", folder / "backfill_rides.parquet")
-    assert inputs.staged_table(spark, str(folder)).count() == before + n
+@pytest.fixture()
+def folder(tmp_path):
+    """A copy of the tables that may be changed."""
+    os.makedirs(tmp_path / "data")
+    for name in os.listdir(data_dir("sf0.001")):
+        shutil.copyfile(os.path.join(data_dir("sf0.001"), name), tmp_path / "data" / name)
+    return str(tmp_path / "data")
+
+
+def test_reports_include_rows_of_replaced_files(spark, folder, tmp_path):
+    def staged():
+        return jobs.stage_rides(spark, folder).count(), inputs.staged_table(spark, folder).count()
+
+    path = f"{folder}/backfill_rides.parquet"
+    rides = spark.read.parquet(path)
+    n, before = rides.count(), staged()
+    assert before[0] == before[1]
+    messages = jobs.pipeline_for(spark, folder).layout.table("silver", "stg_rides/stream")
+    rides.unionByName(rides).coalesce(1).write.parquet(f"{tmp_path}/twice")
+    shutil.copyfile(glob(f"{tmp_path}/twice/part-*")[0], path)
+    assert staged() == (before[0] + n, before[0] + n)
+    assert jobs.pipeline_for(spark, folder).layout.table("silver", "stg_rides/stream") == messages
