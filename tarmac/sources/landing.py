@@ -8,7 +8,8 @@ array element to the dataset's bronze table.
 
 Schemas are inferred, stored per dataset and reused: a later run infers only
 the files that arrived since the stored schema was taken, adds new fields as
-nullable columns, and fails on a field whose type changed.
+nullable columns, in nested objects too, and fails on a field whose type
+changed.
 """
 
 from __future__ import annotations
@@ -38,39 +39,47 @@ def landed_files(landing_dir: str, dataset: str) -> list[tuple[str, int, int]]:
     return fs.glob_files(f"{landing_dir.rstrip('/')}/{dataset_glob(dataset)}")
 
 
-def infer_schema(spark: SparkSession, paths: list[str]) -> T.StructType:
+def infer_schema(spark: SparkSession, paths: list[str], with_values: bool = False) -> T.StructType:
     """Spark's JSON inference over the given multi-line array files.
 
     Integral numbers become bigint, other numbers double, true/false boolean,
-    text string, a field null everywhere string. Fields come sorted by name.
+    text string, a field null everywhere string (``with_values`` leaves it
+    out). Fields come sorted by name, at every depth.
     """
-    return spark.read.option("multiLine", True).json(paths).schema
-
-
-def _readable_as(landed: T.DataType, stored: T.DataType) -> bool:
-    """Whether values inferred as ``landed`` read losslessly into a ``stored`` column."""
-    if landed == stored or isinstance(landed, T.NullType):
-        return True
-    if isinstance(stored, T.DoubleType) and isinstance(landed, T.LongType):
-        return True
-    return isinstance(stored, T.StringType) and not isinstance(landed, (T.StructType, T.ArrayType))
-
-
-def merge_schemas(stored: T.StructType, inferred: T.StructType) -> T.StructType:
-    """Stored fields, then new ones as nullable columns; a changed type raises."""
-    out = list(stored.fields)
-    known = {f.name: f for f in stored.fields}
-    for f in inferred.fields:
-        if f.name == "_corrupt_record":
-            continue
-        if f.name in known:
-            if not _readable_as(f.dataType, known[f.name].dataType):
-                raise SchemaConflictError(
-                    f"field {f.name!r}: stored {known[f.name].dataType.simpleString()}, "
-                    f"landed {f.dataType.simpleString()}")
-        else:
-            out.append(T.StructField(f.name, f.dataType, True))
-    return T.StructType(out)
+    reader = spark.read.option("multiLine", True).option("dropFieldIfAllNull", with_values)
+    return T.StructType([f for f in reader.json(paths).schema.fields if f.name != "_corrupt_record"])
+
+
+def merge_types(stored: T.DataType, landed: T.DataType, valued: T.DataType | None, name: str) -> T.DataType:
+    """The stored type, with the fields that landed objects add; a type that doesn't fit in raises.
+
+    ``valued`` is the landed type as far as it holds values: of a field that is null throughout only the name is known.
+    """
+    if isinstance(stored, T.StructType) and isinstance(landed, T.StructType):
+        merged = merge_schemas(stored, landed, valued if isinstance(valued, T.StructType) else T.StructType(), f"{name}.")
+        return T.StructType(sorted(merged.fields, key=lambda f: f.name))
+    if isinstance(stored, T.ArrayType) and isinstance(landed, T.ArrayType):
+        inner = valued.elementType if isinstance(valued, T.ArrayType) else None
+        return T.ArrayType(merge_types(stored.elementType, landed.elementType, inner, f"{name}[]"), True)
+    wider = isinstance(stored, T.DoubleType) and isinstance(valued, T.LongType)
+    as_text = isinstance(stored, T.StringType) and not isinstance(valued, (T.StructType, T.ArrayType))
+    if valued is None or valued == stored or wider or as_text:
+        return stored
+    raise SchemaConflictError(f"field {name!r}: stored {stored.simpleString()}, landed {valued.simpleString()}")
+
+
+def merge_schemas(
+    stored: T.StructType, landed: T.StructType, valued: T.StructType | None = None, within: str = ""
+) -> T.StructType:
+    """Stored fields, widened by what landed objects add to nested ones, then new fields as nullable columns."""
+    types = {f.name: f.dataType for f in landed.fields}
+    values = types if valued is None else {f.name: f.dataType for f in valued.fields}
+    known = [
+        T.StructField(f.name, merge_types(f.dataType, types[f.name], values.get(f.name), within + f.name), True)
+        if f.name in types else f
+        for f in stored.fields
+    ]
+    return T.StructType(known + [f for f in landed.fields if f.name not in stored.names])
 
 
 @dataclass(frozen=True)
@@ -98,9 +107,13 @@ def resolve_schema(spark: SparkSession, landing_dir: str, dataset: str, schema_p
     new = [path for path, _, _ in files if path not in known]
     if not new:
         return stored.schema if stored else None
-    inferred = infer_schema(spark, new)
-    schema = merge_schemas(stored.schema, inferred) if stored else T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in inferred.fields if f.name != "_corrupt_record"])
+    schema = landed = infer_schema(spark, new)
+    if stored:
+        try:
+            schema = merge_schemas(stored.schema, landed)
+        except SchemaConflictError:
+            # a field that is null in all new files looks like text: see what types the values have
+            schema = merge_schemas(stored.schema, landed, infer_schema(spark, new, with_values=True))
     fs.write_text(schema_path, StoredSchema(schema, tuple(sorted(known.union(new)))).to_json())
     return schema
 

@@ -40,6 +40,39 @@ def test_type_conflict_fails_the_run(spark, scratch):
         landing.ingest_dataset(spark, land, "bulk_rides", layout)
 
 
+FIRST = [{"ride_id": "a", "driver": {"id": "d1", "car": {"id": "c1"}}, "stops": [{"at": 1}]}]
+LATER = [{"ride_id": "b", "driver": {"id": "d2", "age": 40, "car": {"id": "c2", "colour": "red"}}, "stops": [{"at": 2, "by": "x"}]},
+         {"ride_id": "c", "driver": {"id": None, "car": {"id": None}}, "stops": None}]
+
+
+@pytest.mark.parametrize("deliveries", [(FIRST, LATER), (LATER, FIRST)])
+def test_nested_objects_gain_fields(spark, scratch, deliveries):
+    land, layout = f"{scratch}/landing", landing.BronzeLayout(scratch)
+    for i, rows in enumerate(deliveries):
+        write(land, f"rides-{i}.json", rows)
+        assert landing.ingest_dataset(spark, land, "rides", layout) == len(rows)
+    assert landing.ingest_dataset(spark, land, "rides", layout) == 0
+    table = landing.read_bronze(spark, layout, "rides")
+    assert table.schema["driver"].dataType.simpleString() == "struct<age:bigint,car:struct<colour:string,id:string>,id:string>"
+    rows = {r.ride_id: r.asDict(True) for r in table.collect()}
+    assert rows["a"]["driver"] == {"age": None, "car": {"colour": None, "id": "c1"}, "id": "d1"}
+    assert rows["a"]["stops"] == [{"at": 1, "by": None}] and rows["b"]["stops"] == [{"at": 2, "by": "x"}]
+    assert rows["b"]["driver"] == {"age": 40, "car": {"colour": "red", "id": "c2"}, "id": "d2"}
+    assert rows["c"]["driver"] == {"age": None, "car": {"colour": None, "id": None}, "id": None}
+
+
+def test_nested_types_conflict_unless_all_values_are_null(spark, scratch):
+    land, layout = f"{scratch}/landing", landing.BronzeLayout(scratch)
+    write(land, "rides-1.json", [{"n": 1, "driver": {"age": 40}}])
+    landing.ingest_dataset(spark, land, "rides", layout)
+    write(land, "rides-2.json", [{"n": None, "driver": {"age": None, "note": None}}])
+    assert landing.ingest_dataset(spark, land, "rides", layout) == 1
+    assert landing.read_bronze(spark, layout, "rides").schema["driver"].dataType.simpleString() == "struct<age:bigint,note:string>"
+    write(land, "rides-3.json", [{"n": 3, "driver": {"age": "forty"}}])
+    with pytest.raises(landing.SchemaConflictError, match="driver.age"):
+        landing.ingest_dataset(spark, land, "rides", layout)
+
+
 def test_manifest_reports_missing_datasets(spark, scratch):
     land = f"{scratch}/landing"
     write(land, "map_cities.json", [{"city_id": 1}, {"city_id": 1}])
