@@ -19,9 +19,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.sources import fs
+from tarmac.sources.json_arrays import range_states, read_objects
 from tarmac.sources.tables import ANY_AGE
 from tarmac.streaming.runner import run_available
 
@@ -39,15 +41,16 @@ def landed_files(landing_dir: str, dataset: str) -> list[tuple[str, int, int]]:
     return fs.glob_files(f"{landing_dir.rstrip('/')}/{dataset_glob(dataset)}")
 
 
-def infer_schema(spark: SparkSession, paths: list[str], with_values: bool = False) -> T.StructType:
-    """Spark's JSON inference over the given multi-line array files.
+def infer_schema(objects: DataFrame, with_values: bool = False) -> T.StructType:
+    """Spark's JSON inference over landed objects, given as text.
 
     Integral numbers become bigint, other numbers double, true/false boolean,
     text string, a field null everywhere string (``with_values`` leaves it
     out). Fields come sorted by name, at every depth.
     """
-    reader = spark.read.option("multiLine", True).option("dropFieldIfAllNull", with_values)
-    return T.StructType([f for f in reader.json(paths).schema.fields if f.name != "_corrupt_record"])
+    # the JSON reader takes texts that are no files only as an RDD
+    inferred = objects.sparkSession.read.option("dropFieldIfAllNull", with_values).json(objects.rdd.map(lambda row: row[0]))
+    return T.StructType([f for f in inferred.schema.fields if f.name != "_corrupt_record"])
 
 
 def merge_types(stored: T.DataType, landed: T.DataType, valued: T.DataType | None, name: str) -> T.DataType:
@@ -100,32 +103,43 @@ class StoredSchema:
 
 def resolve_schema(spark: SparkSession, landing_dir: str, dataset: str, schema_path: str) -> T.StructType | None:
     """The dataset's schema: stored, widened by files landed since; None if nothing landed yet."""
+    return _schema_and_states(spark, landing_dir, dataset, schema_path)[0]
+
+
+def _schema_and_states(spark: SparkSession, landing_dir: str, dataset: str, schema_path: str) -> tuple:
+    """The dataset's schema, and the ``range_states`` of the files that landed since it was stored."""
     text = fs.read_text(schema_path)
     stored = StoredSchema.from_json(text) if text else None
     files = landed_files(landing_dir, dataset)
     known = set(stored.files) if stored else set()
-    new = [path for path, _, _ in files if path not in known]
+    new = [f for f in files if f[0] not in known]
     if not new:
-        return stored.schema if stored else None
-    schema = landed = infer_schema(spark, new)
+        return stored.schema if stored else None, {}
+    listed = spark.createDataFrame([f[:2] for f in new], "path string, length long")
+    states = range_states(listed)
+    objects = read_objects(listed, states)
+    schema = landed = infer_schema(objects)
     if stored:
         try:
             schema = merge_schemas(stored.schema, landed)
         except SchemaConflictError:
             # a field that is null in all new files looks like text: see what types the values have
-            schema = merge_schemas(stored.schema, landed, infer_schema(spark, new, with_values=True))
-    fs.write_text(schema_path, StoredSchema(schema, tuple(sorted(known.union(new)))).to_json())
-    return schema
+            schema = merge_schemas(stored.schema, landed, infer_schema(objects, with_values=True))
+    fs.write_text(schema_path, StoredSchema(schema, tuple(sorted(known.union(f[0] for f in new)))).to_json())
+    return schema, states
 
 
 def read_json_stream(spark: SparkSession, landing_dir: str, dataset: str, schema: T.StructType,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of the dataset's landed arrays, one row per element."""
-    reader = (spark.readStream.schema(schema).option("multiLine", True).option("maxFileAge", ANY_AGE)
-              .option("pathGlobFilter", dataset_glob(dataset)))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.json(landing_dir)
+                     states: dict[tuple[str, int], tuple[bool, int]] | None = None) -> DataFrame:
+    """A file stream of the dataset's landed arrays, one row per element; many tasks read a large file.
+
+    ``states`` are the ``range_states`` of large files, which save tasks from reading what comes before their range.
+    """
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    files = (spark.readStream.format("binaryFile").schema(listing).option("maxFileAge", ANY_AGE)
+             .option("pathGlobFilter", dataset_glob(dataset)).load(landing_dir))
+    objects = read_objects(files.select("path", "length"), states or {})
+    return objects.select(F.from_json("value", schema).alias("row")).select("row.*")
 
 
 @dataclass(frozen=True)
@@ -155,15 +169,15 @@ def ingest_dataset(spark: SparkSession, landing_dir: str, dataset: str, layout:
                    timeout_s: float | None = None,
                    change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
     """Append the dataset's newly landed files, after ``change``, to its bronze table; returns the rows taken."""
-    schema = resolve_schema(spark, landing_dir, dataset, layout.schema(dataset))
+    schema, states = _schema_and_states(spark, landing_dir, dataset, layout.schema(dataset))
     if schema is None:
         return 0
-    stream = change(read_json_stream(spark, landing_dir, dataset, schema))
+    rows = read_json_stream(spark, landing_dir, dataset, schema, states)
+    stream = change(rows.observe("landed", F.count("*").alias("rows")))
     query = (stream.writeStream.format("parquet").option("checkpointLocation", layout.checkpoint(dataset))
              .queryName(f"bronze_{dataset}").trigger(availableNow=True).start(layout.table(dataset)))
     run_available(query, timeout_s)
-    # all new files form one batch, whose progress states its rows
-    return sum(batch.numInputRows for batch in query.recentProgress)
+    return sum(batch.observedMetrics["landed"].rows for batch in query.recentProgress if batch.observedMetrics)
 
 
 MANIFEST_REPORT = T.StructType([T.StructField("dataset", T.StringType(), False),
