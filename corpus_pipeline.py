@@ -1,12 +1,12 @@
 """Turns raw documents into tokenised training text: the stages, in order, each a function (spark, docs, data_dir).
 
 Every stage takes all documents that the one before it kept, with their columns, and returns those that it keeps.
-Rows with the same doc_id count as one document; null ids do too.
+Rows with the same doc_id count as one document, and so do rows without one that have the same text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.decontamination import find_benchmark_passages
@@ -17,15 +17,25 @@ from tarmac.llm.simhash import near_duplicates
 from tarmac.session import new_workspace
 
 
+def id_or_text(docs: DataFrame) -> Column:
+    """A document's id, or a number made from its text, larger than other ids, where it has none."""
+    from_text = F.lit(1 << 62) + F.pmod(F.xxhash64(F.coalesce(docs["text"], F.lit(""))), F.lit(1 << 61))
+    return F.coalesce(docs["doc_id"], from_text)
+
+
+def named(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", id_or_text(docs))
+
+
 def matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Documents whose id is (left_semi) or isn't (left_anti) among ``ids``."""
+    """Documents whose id, or the one made from their text, is (left_semi) or isn't (left_anti) among ``ids``."""
     ids = ids.select(F.col("doc_id").alias("other_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["other_id"]), how)
+    return docs.join(ids, id_or_text(docs) == ids["other_id"], how)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out documents that the quality classifier rejects."""
-    rated = classify_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    rated = classify_quality(named(docs), spark.read.parquet(f"{data_dir}/labels.parquet"))
     return matching(docs, rated.where("predicted = 0"), "left_anti")
 
 
@@ -41,12 +51,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
-    return matching(docs, near_duplicates(docs).where("doc_id <=> component_id"), "left_semi")
+    return matching(docs, near_duplicates(named(docs)).where("doc_id = component_id"), "left_semi")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out documents that hold benchmark questions, as they are or with other names and numbers."""
-    return matching(docs, find_benchmark_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")), "left_anti")
+    found = find_benchmark_passages(named(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return matching(docs, found, "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
