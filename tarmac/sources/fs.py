@@ -23,6 +23,12 @@ def is_file(path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+def size(path: str) -> int:
+    """Bytes in all files under ``path``."""
+    p, fs, _ = _jvm_fs(path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def list_dirs(path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     p, fs, _ = _jvm_fs(path)

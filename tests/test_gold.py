@@ -1,6 +1,7 @@
 """Gold tables written batch by batch: replay, batching and late changes."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -162,7 +163,7 @@ def test_first_seen_reads_only_touched_buckets(spark, scratch):
     touched = table.touched(probe.select("passenger_id"))
     stored = table.read_before(spark, 1, touched)
     plan = stored._jdf.queryExecution().executedPlan().toString()
-    assert len(touched) == 1 and "PartitionFilters: [isnotnull(bucket" in plan
+    assert len(touched) == 1 and re.search(rf"PartitionFilters: \[[^\]]*bucket#\d+ IN \([^)]*\b{touched[0]}of8\b", plan)
     in_bucket = table.read(spark).withColumn("b", table.bucket_of()).where(F.col("b") == touched[0]).count()
     assert 0 < stored.count() == in_bucket < 200
 

@@ -13,7 +13,7 @@ from tarmac.plans import inputs
 from tarmac.schema import STAGED_SCHEMA
 from tarmac.sources import landing
 from tarmac.streaming import flows, jobs
-from tarmac.streaming.store import SnapshotTable
+from tarmac.streaming.store import AppendTable, SnapshotTable
 from tests.conftest import data_dir
 
 
@@ -68,6 +68,27 @@ def test_a_stored_table_keeps_its_number_of_buckets(spark, scratch, first, later
     assert {r.v: r["count"] for r in rows} == {"old": 180, "new": 20}
 
 
+def test_buckets_double_as_a_table_grows(spark, scratch):
+    schema = spark.createDataFrame([], "id long, n long").schema
+    table = SnapshotTable(f"{scratch}/t", schema, ["id"], 8, bucket_bytes=1500)
+    log = AppendTable(f"{scratch}/log", schema, ["id"], 8, bucket_bytes=1500)
+    expected, seen = {}, []
+    for batch, (first, last) in enumerate([(0, 40), (20, 600), (5, 6), (500, 4000), (3990, 4001), (0, 9), (7, 3000)]):
+        changes = spark.range(first, last).selectExpr("id", f"{batch}L as n")
+        expected |= dict.fromkeys(range(first, last), batch)
+        for _ in range(2):  # a batch may be written again
+            touched = table.touched(changes)
+            stored = table.read_before(spark, batch, touched)
+            table.replace(stored.join(changes, "id", "left_anti").unionByName(changes), batch)
+            known = log.read_before(spark, batch, log.touched(changes))
+            log.append(changes.join(known, "id", "left_anti"), batch)
+        seen.append(table.buckets)
+        rows = SnapshotTable(f"{scratch}/t", schema, ["id"], 8).read(spark).collect()
+        assert len(rows) == len(expected) and {r.id: r.n for r in rows} == expected
+        assert sorted(r.id for r in log.read(spark).collect()) == sorted(expected)
+    assert seen[0] == 8 and seen[-1] >= 32
+
+
 @pytest.fixture()
 def folder(tmp_path):
     """A copy of the tables that may be changed."""
