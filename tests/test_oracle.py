@@ -4,13 +4,13 @@ import os
 
 import pytest
 
-from tarmac.plans import analytics, demand, obt, quality, rowwise
+from tarmac.plans import analytics, demand, features, obt, open_data, places, quality, rowwise
 from tarmac.plans.oracle import oracle_queries
 from tarmac.streaming import jobs
 from tests.compare import duck, rows_of, sql_rows
 from tests.conftest import data_dir
 
-MODULES = [analytics, demand, obt, rowwise, quality, jobs]
+MODULES = [analytics, demand, features, obt, open_data, places, rowwise, quality, jobs]
 ORACLES = oracle_queries()
 
 
