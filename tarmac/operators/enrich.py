@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.broadcast import BROADCAST_MAX_ROWS, bounded_broadcast
+from tarmac.operators.broadcast import bounded_broadcast
 
 
 @dataclass(frozen=True)
@@ -29,26 +29,25 @@ class Lookup:
     where: str | None = None
 
 
-def enrich(rides: DataFrame, lookup: DataFrame, spec: Lookup,
-           max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def enrich(rides: DataFrame, lookup: DataFrame, spec: Lookup) -> DataFrame:
     """LEFT JOIN ``rides`` to ``lookup`` on the spec's keys, adding its columns.
 
-    The lookup is broadcast when it holds at most ``max_broadcast_rows``
-    rows; beyond that the join shuffles both sides.
+    Spark broadcasts the lookup if the columns taken from it have at most
+    ``spark.sql.autoBroadcastJoinThreshold`` bytes by its statistics, and
+    shuffles both sides otherwise. No job is needed to find out.
     """
     keys = [(left, right, f"_lk{i}") for i, (left, right) in enumerate(spec.on)]
     right = lookup.select(
         *[F.col(r).alias(alias) for _, r, alias in keys],
         *[F.col(src).alias(out) for out, src in spec.columns],
     )
-    right = bounded_broadcast(right, max_broadcast_rows)
     cond = [rides[left] == right[alias] for left, _, alias in keys]
     joined = rides.join(right, cond, "left")
     return joined.drop(*[alias for _, _, alias in keys])
 
 
 def denormalize(base: DataFrame, specs: list[Lookup], tables: dict[str, DataFrame],
-                where: list[str | None] | None = None, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                where: list[str | None] | None = None) -> DataFrame:
     """Fold ``enrich`` over ``specs`` in order, then AND the non-empty predicates.
 
     A row stays only where the conjunction is true (NULL drops it). Filtering
@@ -57,7 +56,7 @@ def denormalize(base: DataFrame, specs: list[Lookup], tables: dict[str, DataFram
     """
     out = base
     for spec in specs:
-        out = enrich(out, tables[spec.table], spec, max_broadcast_rows)
+        out = enrich(out, tables[spec.table], spec)
     predicates = [p for p in (where if where is not None else [s.where for s in specs]) if p and p.strip()]
     for p in predicates:
         out = out.where(F.expr(p))

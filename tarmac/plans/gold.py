@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -193,16 +193,28 @@ def contact_history(changes: DataFrame) -> DataFrame:
 
 
 def merge_contact_history(stored: DataFrame, log: DataFrame, accepted: DataFrame) -> DataFrame:
-    """History after new changes: touched passengers are recomputed from all their changes.
+    """History after new changes, which are spliced in where they belong; untouched passengers keep their versions.
 
-    ``log`` holds the changes accepted by earlier batches. Untouched
-    passengers keep their stored versions.
+    ``log`` holds the changes accepted by earlier batches. Of a touched passenger only those from the first new change up
+    to the first stored version after the last one are read again: a stored version's start stands for all its changes, as
+    they hold the same details. The log's files of earlier bookings are skipped.
     """
     new = accepted.select(*CONTACT_CHANGE_COLUMNS)
-    touched = new.select("passenger_id").distinct()
-    old_changes = log.join(touched, "passenger_id", "left_semi")
-    recomputed = contact_history(old_changes.unionByName(new))
-    kept = stored.join(touched, "passenger_id", "left_anti")
+    spans = new.groupBy("passenger_id").agg(F.min("booking_timestamp").alias("first"), F.max("booking_timestamp").alias("last"))
+    later = F.min(F.when(F.col("valid_from") > F.col("last"), F.col("valid_from")))
+    spans = (spans.join(stored.select("passenger_id", "valid_from"), "passenger_id", "left")
+             .groupBy("passenger_id", "first").agg(later.alias("resumes")))
+    earliest = new.agg(F.min("booking_timestamp")).first()[0]
+
+    def inside(at: str) -> Column:
+        return (F.col(at) >= F.col("first")) & (F.col("resumes").isNull() | (F.col(at) < F.col("resumes")))
+
+    reopened = log.where(F.col("booking_timestamp") >= F.lit(earliest)).join(spans, "passenger_id").where(inside("booking_timestamp"))
+    standing = stored.join(spans, "passenger_id").where(~inside("valid_from")).select(
+        "passenger_id", F.col("valid_from").alias("booking_timestamp"), F.lit(None).cast("string").alias("ride_id"),
+        "passenger_name", "passenger_email", "passenger_phone")
+    recomputed = contact_history(standing.unionByName(reopened.select(*CONTACT_CHANGE_COLUMNS)).unionByName(new))
+    kept = stored.join(spans, "passenger_id", "left_anti")
     return kept.select(*CONTACT_COLUMNS).unionByName(recomputed)
 
 

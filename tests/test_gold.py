@@ -1,6 +1,7 @@
 """Gold tables written batch by batch: replay, batching and late changes."""
 
 import datetime as dt
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -80,6 +81,29 @@ def test_late_change_is_spliced_between_neighbours(spark, scratch):
     assert p1[:3] == [("Ana", t(1), t(2)), ("Zed", t(2), t(3)), ("Ana", t(3), t(5))]
 
 
+def test_only_changes_around_new_ones_are_read_again(spark):
+    """Histories spliced batch by batch equal those of all changes, though the log lacks what shouldn't be needed."""
+    rng = random.Random(4)
+    rows = [(f"p{rng.randrange(3)}", t(1) + dt.timedelta(hours=rng.randrange(400)), f"r{i}", rng.choice(["Ana", "Bo", None]), None, None)
+            for i in range(240)]
+    schema = "passenger_id string, booking_timestamp timestamp, ride_id string, passenger_name string, passenger_email string, passenger_phone string"
+    late = [("p0", t(3), "late", "Zed", None, None)]
+    before = spark.createDataFrame(rows, schema)
+    stored = gold.contact_history(before)
+    expected = _sorted(gold.contact_history(spark.createDataFrame(rows + late, schema)).collect())
+    resumes = min((r.valid_from for r in stored.where("passenger_id = 'p0'").collect() if r.valid_from > t(3)))
+    needed = before.where((F.col("passenger_id") == "p0") & (F.col("booking_timestamp") >= F.lit(t(3))) & (F.col("booking_timestamp") < F.lit(resumes)))
+    assert needed.count() < 10
+    assert _sorted(gold.merge_contact_history(stored, needed, spark.createDataFrame(late, schema)).collect()) == expected
+
+    history, log = gold.contact_history(before.limit(0)), before.limit(0)
+    for start in range(0, 240, 80):
+        new = spark.createDataFrame(rows[start : start + 80], schema)
+        history = spark.createDataFrame(gold.merge_contact_history(history, log, new).collect(), stored.schema)
+        log = spark.createDataFrame(rows[: start + 80], schema)
+    assert _sorted(history.collect()) == _sorted(stored.collect())
+
+
 def _latest(spark, root, batches):
     table = SnapshotTable(f"{root}/latest", W.PASSENGER_LATEST_SCHEMA, ["passenger_id"], buckets=4)
     rejects = AppendTable(f"{root}/rejects", W.REJECTS_SCHEMA)
