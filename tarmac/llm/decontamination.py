@@ -3,6 +3,8 @@
 Both sides are reduced to templates in which numbers, names and units are typed placeholders. Windows of a few words
 that have the same template are joined by hash. What stands in the placeholders must then correspond: within a passage,
 one value of the question may turn into another one, but always into the same. Unchanged windows count in any case.
+
+Questions shorter than a window are looked for as they are: all their words in a row, up to the end of a sentence.
 """
 
 from __future__ import annotations
@@ -26,7 +28,11 @@ WINDOW_WORDS = 8
 #: Windows with fewer ordinary words say too little about where they come from.
 MIN_LITERALS = 4
 FILTER_BITS = 1 << 24
-TOKEN = re.compile(r"[^\W\d]\w*|\d+(?:[.,:/]\d+)*\w*|[.!?\n]")
+#: Shorter questions are everyday phrases. In scripts without spaces, where a word can't be told, letters count.
+MIN_PHRASE_WORDS, MIN_PHRASE_LETTERS = 3, 6
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+STOPS = ".!?\n。!?"
+TOKEN = re.compile(rf"[^\W\d]\w*|\d+(?:[.,:/]\d+)*\w*|[{STOPS}]")
 NUMBER_WORDS = "two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred thousand million"
 UNIT_WORDS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces pound "
@@ -40,7 +46,7 @@ CACHED_WORDS = 1 << 18
 class Words(dict):
     """Per token, a hash of its lower-case form whose last three bits tell its kind; forgets all when it gets large."""
 
-    kinds = dict.fromkeys(NUMBER_WORDS.split(), NUMBER) | dict.fromkeys(UNIT_WORDS.split(), UNIT) | dict.fromkeys(".!?\n", STOP)
+    kinds = dict.fromkeys(NUMBER_WORDS.split(), NUMBER) | dict.fromkeys(UNIT_WORDS.split(), UNIT) | dict.fromkeys(STOPS, STOP)
 
     def __missing__(self, token: str) -> int:
         if len(self) >= CACHED_WORDS:
@@ -63,12 +69,35 @@ class Windows:
     slot: np.ndarray
 
 
-def templates(texts: list[str | None], words: Words, size: int = WINDOW_WORDS) -> tuple[Windows, Windows]:
+def short_phrases(values: np.ndarray, text: np.ndarray, at: np.ndarray, tokens: np.ndarray, last: np.ndarray, size: int, whole: bool) -> Windows:
+    """All runs of fewer than ``size`` words that end with a sentence, whose last words are at ``last``.
+
+    If ``whole``, only those that are a text's only words, and enough of them to tell where they come from.
+    """
+    found = []
+    for length in range(1, size):
+        first = last[at[last] >= length - 1] - length + 1
+        if whole:
+            after = np.append(text, -1)[first + length]
+            first = first[(at[first] == 0) & (after != text[first])]
+            letters = [len(UNSPACED.findall("".join(tokens[i : i + length]))) for i in first]
+            first = first[(length >= MIN_PHRASE_WORDS) | (np.array(letters, int) >= MIN_PHRASE_LETTERS)]
+        hashes = np.full(len(first), length, np.uint64)
+        for i in range(length):
+            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + (values[first + i] >> np.uint64(3))
+        found.append((hashes ^ hashes >> np.uint64(29), first))
+    hashes, first = (np.concatenate(part) for part in zip(*found)) if found else (np.zeros(0, np.uint64), np.zeros(0, int))
+    none = np.zeros(len(first), bool)
+    return Windows(hashes, ~none, text[first], at[first], none, none)
+
+
+def templates(texts: list[str | None], words: Words, size: int = WINDOW_WORDS, whole: bool = False) -> tuple[Windows, ...]:
     """Windows of the texts' templates. ``usable`` are those inside one text with enough ordinary words, ``at`` is a
     word's place in its text and ``slot`` tells which words are placeholders.
 
     A name is a capitalised word; a unit follows a number. Whether a sentence starts with a name can't be seen: in the
-    first result it never does, and the second has the windows that differ if it always does.
+    first result it never does, and the second has the windows that differ if it always does. The third has the short
+    phrases that end a sentence, or only those that are ``whole`` texts; they have no placeholders.
     """
     tokens = [TOKEN.findall(text or "") for text in texts]
     text = np.repeat(np.arange(len(texts)), list(map(len, tokens)))
@@ -79,9 +108,13 @@ def templates(texts: list[str | None], words: Words, size: int = WINDOW_WORDS) -
     before[1:][text[1:] != text[:-1]] = STOP
     slot = (kinds == NUMBER) | ((kinds == CAPITAL) & (before != STOP)) | ((kinds == UNIT) & (before == NUMBER))
     word = np.flatnonzero(kinds != STOP)
+    ends = np.append(kinds[1:] == STOP, [True])[: len(kinds)]
+    ends[:-1] |= text[1:] != text[:-1]
+    last = np.flatnonzero(ends[word])
     start = ((kinds == CAPITAL) & (before == STOP))[word]
     values, kinds, slot, text = values[word], kinds[word].astype(np.uint64), slot[word], text[word]
     at, tokens = np.arange(len(text)) - np.searchsorted(text, text), np.array(tokens, object)[word]
+    phrases = short_phrases(values, text, at, tokens, last, size, whole)
     n = max(0, len(word) - size + 1)
 
     def windows(slot: np.ndarray) -> Windows:
@@ -97,7 +130,7 @@ def templates(texts: list[str | None], words: Words, size: int = WINDOW_WORDS) -
     plain, named = windows(slot), windows(slot | start)
     starts = np.append([0], np.cumsum(start))
     named.usable &= starts[size : size + n] > starts[:n]
-    return plain, named
+    return plain, named, phrases
 
 
 def template_windows(texts: DataFrame, known: np.ndarray | None = None, size: int = WINDOW_WORDS) -> DataFrame:
@@ -105,6 +138,7 @@ def template_windows(texts: DataFrame, known: np.ndarray | None = None, size: in
 
     ``known`` is a bit per window hash, of a fixed size; the few windows it lets through by chance match nothing later.
     ``slots`` are the words in the window's placeholders, in lower case; if ``named``, words that start a sentence too.
+    Without ``known`` the texts are those to look for, and short ones are a window as a whole.
     """
     schema = T.StructType([texts.schema["id"], *T.StructType.fromDDL("window long, at int, named boolean, slots array<string>").fields])
     arrow = to_arrow_schema(schema)
@@ -115,12 +149,12 @@ def template_windows(texts: DataFrame, known: np.ndarray | None = None, size: in
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part, rows = batch.slice(start, SLICE_ROWS), []
-                for named, found in enumerate(templates(part.column(1).to_pylist(), words, size)):
+                for kind, found in enumerate(templates(part.column(1).to_pylist(), words, size, shared is None)):
                     if shared is not None:
                         found.usable &= shared.value[found.hashes & np.uint64(FILTER_BITS - 1)]
                     for i in np.flatnonzero(found.usable):
                         slots = [word.lower() for word in found.words[i : i + size][found.slot[i : i + size]]]
-                        rows.append((found.text[i], found.hashes[i].astype(np.int64), found.at[i], bool(named), slots))
+                        rows.append((found.text[i], found.hashes[i].astype(np.int64), found.at[i], kind == 1, slots))
                 if rows:
                     row, *columns = zip(*rows)
                     ids = part.column(0).take(pa.array(row)).cast(arrow[0].type)
@@ -150,9 +184,10 @@ def find_benchmark_passages(
     """One row per document that holds part of a benchmark item: ``doc_id``, ``item_ids`` (sorted), ``n_windows``
     found and ``changed``, whether numbers, names or units differ from the benchmark's in every item found.
 
-    A part is ``window_words`` words or more. Of items with the same text only the first id is named. Documents with
-    the same id count as one. Null, empty and shorter texts hold nothing and are held by nothing. Other columns are
-    left out.
+    A part is ``window_words`` words or more. Shorter items are found as a whole and unchanged, where a sentence ends with
+    them; they need three words, or six letters of a script without spaces. Of items with the same text only the first
+    id is named. Documents with the same id count as one. Null and empty texts hold nothing and are held by nothing.
+    Other columns are left out.
     """
     items = id_and_text(benchmark, item_col, item_text_col).groupBy("text").agg(F.min("doc_id").alias("id"))
     theirs = template_windows(items.where("text is not null"), size=window_words)

@@ -170,6 +170,23 @@ def test_partly_changed_questions_are_caught(spark, question, text):
     assert [r.item_ids for r in decontamination.find_benchmark_passages(docs, items).collect()] == [[1]]
 
 
+def test_short_questions_are_found_where_they_stand_whole(spark):
+    items = [(1, "What is the capital of France?"), (2, "Who wrote Hamlet?"), (3, "法国的首都是哪个城市?"), (4, "Why?"), (5, "你好"), (6, "")]
+    texts = {
+        10: "Quiz night. Question one: what is the capital of France? Paris.",
+        11: "What is the capital of France and of Spain?",
+        12: "Who wrote Hamlet",
+        13: "考试题。法国的首都是哪个城市?答案是巴黎。",
+        14: "Why? 你好。 Who wrote it? What is the capital of Spain?",
+        15: "Who wrote. Hamlet?",
+        16: None,
+        17: "Hamlet?",
+    }
+    found = decontamination.find_benchmark_passages(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id: r.item_ids for r in found.collect()} == {10: [1], 12: [2], 13: [3], 15: [2]}
+
+
 def test_a_rare_word_of_toxic_texts_counts(spark):
     """The texts are made up: "blorgface" stands in 18 of 300 toxic texts and in no ordinary one."""
     rng = np.random.default_rng(5)
