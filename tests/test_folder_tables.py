@@ -21,6 +21,7 @@ LOOKUPS = {
 # rows of each job for two rides sent as messages and one bulk ride: one driver, vehicle and city, three passengers
 ROWS = {
     "bounded_state_dedup": 3,
+    "dim_booking": 3,
 }
 
 
