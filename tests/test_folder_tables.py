@@ -22,6 +22,7 @@ LOOKUPS = {
 ROWS = {
     "bounded_state_dedup": 3,
     "dim_booking": 3,
+    "city_version_feed": 1,
 }
 
 
