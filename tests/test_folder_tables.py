@@ -23,6 +23,7 @@ ROWS = {
     "bounded_state_dedup": 3,
     "dim_booking": 3,
     "city_version_feed": 1,
+    "dim_driver": 1,
 }
 
 
