@@ -24,6 +24,7 @@ ROWS = {
     "dim_booking": 3,
     "city_version_feed": 1,
     "dim_driver": 1,
+    "dim_location": 1,
 }
 
 
