@@ -25,6 +25,7 @@ ROWS = {
     "city_version_feed": 1,
     "dim_driver": 1,
     "dim_location": 1,
+    "dim_passenger": 3,
 }
 
 
