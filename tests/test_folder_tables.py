@@ -26,6 +26,7 @@ ROWS = {
     "dim_driver": 1,
     "dim_location": 1,
     "dim_passenger": 3,
+    "dim_payment": 1,
 }
 
 
