@@ -27,6 +27,7 @@ ROWS = {
     "dim_location": 1,
     "dim_passenger": 3,
     "dim_payment": 1,
+    "dim_vehicle": 1,
 }
 
 
