@@ -28,6 +28,7 @@ ROWS = {
     "dim_passenger": 3,
     "dim_payment": 1,
     "dim_vehicle": 1,
+    "driver_latest_rating": 1,
 }
 
 
