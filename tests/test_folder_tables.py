@@ -29,6 +29,7 @@ ROWS = {
     "dim_payment": 1,
     "dim_vehicle": 1,
     "driver_latest_rating": 1,
+    "fact_rides": 3,
 }
 
 
