@@ -30,6 +30,7 @@ ROWS = {
     "dim_vehicle": 1,
     "driver_latest_rating": 1,
     "fact_rides": 3,
+    "fact_star_join": 3,
 }
 
 
