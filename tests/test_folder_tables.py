@@ -31,6 +31,7 @@ ROWS = {
     "driver_latest_rating": 1,
     "fact_rides": 3,
     "fact_star_join": 3,
+    "first_seen_rides": 3,
 }
 
 
