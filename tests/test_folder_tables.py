@@ -32,6 +32,7 @@ ROWS = {
     "fact_rides": 3,
     "fact_star_join": 3,
     "first_seen_rides": 3,
+    "hourly_bookings_stream": 1,
 }
 
 
