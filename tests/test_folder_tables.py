@@ -33,6 +33,7 @@ ROWS = {
     "fact_star_join": 3,
     "first_seen_rides": 3,
     "hourly_bookings_stream": 1,
+    "medallion_refresh": 10,
 }
 
 
