@@ -34,6 +34,7 @@ ROWS = {
     "first_seen_rides": 3,
     "hourly_bookings_stream": 1,
     "medallion_refresh": 10,
+    "ingest_ride_messages": 2,
 }
 
 
