@@ -35,6 +35,7 @@ ROWS = {
     "hourly_bookings_stream": 1,
     "medallion_refresh": 10,
     "ingest_ride_messages": 2,
+    "passenger_contact_history": 3,
 }
 
 
