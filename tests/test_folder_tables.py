@@ -36,6 +36,7 @@ ROWS = {
     "medallion_refresh": 10,
     "ingest_ride_messages": 2,
     "passenger_contact_history": 3,
+    "passenger_latest_upsert": 3,
 }
 
 
