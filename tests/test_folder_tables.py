@@ -37,6 +37,7 @@ ROWS = {
     "ingest_ride_messages": 2,
     "passenger_contact_history": 3,
     "passenger_latest_upsert": 3,
+    "quarantine_bad_messages": 0,
 }
 
 
