@@ -38,6 +38,7 @@ ROWS = {
     "passenger_contact_history": 3,
     "passenger_latest_upsert": 3,
     "quarantine_bad_messages": 0,
+    "stage_rides": 3,
 }
 
 
