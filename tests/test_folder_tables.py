@@ -39,6 +39,7 @@ ROWS = {
     "passenger_latest_upsert": 3,
     "quarantine_bad_messages": 0,
     "stage_rides": 3,
+    "silver_obt": 3,
 }
 
 
