@@ -40,6 +40,7 @@ ROWS = {
     "quarantine_bad_messages": 0,
     "stage_rides": 3,
     "silver_obt": 3,
+    "table_row_counts": 3,
 }
 
 
