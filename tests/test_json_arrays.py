@@ -2,7 +2,9 @@
 
 import json
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from tarmac.sources import json_arrays
@@ -37,3 +39,20 @@ def test_objects_are_found_wherever_the_ranges_are_cut(spark, tmp_path, layout):
     for known in (states, {}):
         found = [json.loads(r.value) for r in json_arrays.read_objects(files, known, 50).collect()]
         assert sorted(found, key=str) == sorted(HARD + [HARD[2]], key=str)
+
+
+def test_a_range_is_read_in_pieces(tmp_path):
+    """Made-up objects with quotes, backslashes and braces in their texts, in one range of 24 MB."""
+    rows = [{"n": i, "text": '}"{\\' * (i % 50), "in": {"of": "x" * (i % 300)}} for i in range(75_000)]
+    path = tmp_path / "rows.json"
+    path.write_text(json.dumps(rows))
+    size = path.stat().st_size
+    with pa.OSFile(str(path)) as file:
+        assert [json.loads(text) for text in json_arrays.objects(file, 0, size, False, 0)] == rows
+        tracemalloc.start()
+        found = sum(1 for _ in json_arrays.objects(file, 0, size, False, 0))
+        changes = json_arrays._changes(file, 0, size)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+    assert found == len(rows) and changes[:2] == (0, 0)
+    assert peak < size
