@@ -1,5 +1,6 @@
 """Reading an exported topic by offset. The messages are made up for the tests."""
 
+import json
 import os
 import time
 from datetime import datetime
@@ -8,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tarmac.schema import ENVELOPE_SCHEMA
-from tarmac.sources.messages import MessageSource, next_position
+from tarmac.sources.messages import ExportReader, MessageSource, next_position
 from tarmac.streaming import flows
 
 
@@ -58,3 +59,10 @@ def test_partitions_advance_by_their_share():
     assert next_position({"0": 0, "1": 5}, {"0": 30, "1": 15}, 8) == {"0": 6, "1": 7}
     assert next_position({"0": 0, "1": 5}, {"0": 3, "1": 5}, 8) == {"0": 3, "1": 5}
     assert sum(next_position({str(i): 0 for i in range(9)}, {str(i): 2 for i in range(9)}, 5).values()) == 5
+
+
+def test_small_batches_are_read_by_few_tasks_of_equal_size():
+    index = [("file", p, 0, 2_499) for p in range(4)]
+    reader = ExportReader(ENVELOPE_SCHEMA, {"maxOffsetsPerTrigger": "10000", "minPartitions": "12", "index": json.dumps(index)})
+    ranges = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert [(r.partition, r.start, r.end) for r in ranges] == [(p, 0, 2_500) for p in range(4)]
