@@ -208,3 +208,14 @@ def test_crashed_attempt_is_invisible_and_retry_replaces_it(spark, scratch):
     rows = table.read(spark).collect()
     assert sorted(r.passenger_id for r in rows) == ["p1", "p2", "p3"]
     assert not os.path.exists(table.folder(1).replace("file:", "") + "/bucket=0/_SUCCESS")
+
+
+def test_a_first_batch_is_not_searched_for_stored_keys(spark, scratch, monkeypatch):
+    table = AppendTable(f"{scratch}/first", W.first_seen_schema(gold.DIM_PASSENGER), ["passenger_id"], buckets=4)
+    searched = []
+    monkeypatch.setattr(table, "touched", lambda rows: searched.append(rows) or AppendTable.touched(table, rows))
+    writer = W.FirstSeenWriter(table, gold.DIM_PASSENGER)
+    writer(_rides(spark, CHANGES[:4]), 0)
+    assert not searched
+    writer(_rides(spark, CHANGES), 1)
+    assert len(searched) == 1 and sorted(r.passenger_id for r in table.read(spark).collect()) == ["p1", "p2", "p3"]
